@@ -131,11 +131,6 @@ def kv_reconcile_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.reconcile_accounts(latest_by_key(spark, tables_dir), _table(spark, tables_dir, "bi_accounts"))
 
 
-def kv_put(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two rounds of account puts into the keyed table; the last put wins."""
-    return keyed.account_put_rounds(_table(spark, tables_dir, "bi_accounts"))
-
-
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing offset runs per topic-partition."""
     return offsets.offset_gaps(_table(spark, tables_dir, "record_log"))
@@ -192,3 +187,54 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     from keyforge.functions import utf8_text
 
     return f.select("partition", F.col("offset").alias("off"), utf8_text("value").alias("value"))
+
+
+MARK = dt.datetime(2026, 3, 9, tzinfo=UTC)
+
+
+def kv_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set keys from accepted records in two batches (before and after
+    2026-03-09 UTC); write errors are logged and skipped; read the table back."""
+    from keyforge.settings import new_work_dir
+    from keyforge.sinks.keyed_table import read_keyed_table, write_layer
+
+    root = new_work_dir(spark, "kv-set")
+    acc = records.accepted_records(_table(spark, tables_dir, "record_log"))
+    before = F.col("timestamp") < F.lit(MARK)
+    for batch_id, cond in enumerate([before, ~before]):
+        write_layer(keyed.latest_with_order(acc.filter(cond)), root, batch_id, on_error="skip")
+    return read_keyed_table(spark, root)
+
+
+def kv_put(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rounds of account puts; later puts overwrite; a write error fails the job."""
+    from keyforge.settings import new_work_dir
+    from keyforge.sinks.keyed_table import read_keyed_table, write_layer
+
+    root = new_work_dir(spark, "kv-put")
+    accounts = _table(spark, tables_dir, "bi_accounts")
+    order = F.struct("updated_at", "account_id").alias("_order")
+    from keyforge.functions import json_quote
+
+    rounds = [
+        accounts.filter(F.col("display_name").isNotNull()).select(
+            json_quote("account_code").alias("kv_key"), json_quote("display_name").alias("kv_value"), order
+        ),
+        accounts.filter(~F.col("is_active") & F.col("segment").isNotNull()).select(
+            json_quote("account_code").alias("kv_key"), json_quote("segment").alias("kv_value"), order
+        ),
+    ]
+    for batch_id, puts in enumerate(rounds):
+        last = puts.groupBy("kv_key").agg(F.max_by("kv_value", "_order").alias("kv_value"))
+        write_layer(last, root, batch_id, on_error="fail")
+    return read_keyed_table(spark, root, later_batch_wins=True)
+
+
+def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records spread evenly over 3 partitions before writing."""
+    from keyforge.functions import utf8_text
+    from keyforge.operators.partitioning import rebalance as spread
+
+    rl = _table(spark, tables_dir, "record_log")
+    out = spread(rl, 3)
+    return out.select("topic", "partition", F.col("offset").alias("off"), utf8_text("value").alias("value"))

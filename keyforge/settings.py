@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +20,39 @@ REQUIRED_SQL_CONF = {
 
 
 def apply_session_settings(spark: SparkSession) -> SparkSession:
-    """Set the SQL options the library depends on (idempotent)."""
+    """Set the SQL options the library depends on and make the package
+    importable by Python workers (idempotent)."""
     for key, value in REQUIRED_SQL_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to executors once per application when it runs from a
+    source checkout rather than an installed distribution, so functions
+    pickled by reference (Arrow handlers, partition writers) import there."""
+    import keyforge
+
+    app = spark.sparkContext.applicationId
+    pkg_dir = os.path.dirname(os.path.abspath(keyforge.__file__))
+    if app in _SHIPPED or "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="keyforge-pkg-"), "keyforge.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job scratch data.
 
