@@ -238,3 +238,56 @@ def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     rl = _table(spark, tables_dir, "record_log")
     out = spread(rl, 3)
     return out.select("topic", "partition", F.col("offset").alias("off"), utf8_text("value").alias("value"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating the results of the jobs above whose output plain SQL can express.
+
+DEDUP_REDELIVERIES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM record_log
+"""
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM record_log),
+n AS (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM d)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM record_log),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d)
+SELECT topic, "partition", "offset" AS off, "timestamp",
+       (epoch_us(prior) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM m WHERE epoch_us(prior) - epoch_us("timestamp") > 600000000
+"""
+
+GROUP_OFFSETS_LATEST_SQL = """
+SELECT group_id, topic, "partition", committed_offset, committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM group_offsets) WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (""" + GROUP_OFFSETS_LATEST_SQL + """),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM record_log GROUP BY 1, 2)
+SELECT p.group_id, p.topic, p."partition", p.committed_offset, e.end_offset,
+       e.end_offset - p.committed_offset AS lag
+FROM pos p LEFT JOIN ends e ON p.topic = e.topic AND p."partition" = e."partition"
+"""
+
+OVERSIZE_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset" AS off, octet_length(value)::INTEGER AS n_bytes
+FROM record_log WHERE octet_length(value) > 8192
+"""
+
+PARTITION_SKEW_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key FROM record_log),
+p AS (SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS keyless,
+             count(DISTINCT key) AS distinct_keys FROM d GROUP BY 1, 2)
+SELECT topic, "partition", records, keyless, distinct_keys,
+       records / sum(records) OVER (PARTITION BY topic) AS share FROM p
+"""
