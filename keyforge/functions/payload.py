@@ -35,18 +35,25 @@ def _member(variant: Column, name: str) -> Column:
     return F.call_function("try_variant_get", variant, F.lit(member_path(name)), F.lit("variant"))
 
 
-def _render_json(member: Column) -> Column:
-    """JSON text of a VARIANT value.
+def _render_json(member: Column, text: Column) -> Column:
+    """JSON text of a VARIANT value, given ``text = to_json(member)``.
 
     The VARIANT parser stores ``1000123.0`` as an exact decimal with its trailing
     zeros removed, which would print as an integer; such values get ``.0`` back
     so a number written with a fraction never reads as an integer.
     """
-    text = F.to_json(member)
     is_decimal = F.startswith(F.call_function("schema_of_variant", member), F.lit("DECIMAL"))
     return F.when(text.rlike(r"^-?[0-9]+$") & is_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
+def _fence(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add ``cols`` through a one-row generator so that later filters on them
+    are not pushed below it and the expressions run once per row."""
+    names = list(cols)
+    packed = F.explode(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))).alias("_f")
+    return df.select("*", packed).select(*df.columns, *[F.col(f"_f.{n}").alias(n) for n in names])
+
+
 def render_text(json_text: Column) -> Column:
     """Text rendering of a JSON value: a string loses its quotes and escapes,
     anything else keeps its JSON text (JSON null stays the text ``null``)."""
@@ -56,6 +63,17 @@ def render_text(json_text: Column) -> Column:
     return F.when(json_text.startswith('"'), decoded).otherwise(json_text)
 
 
+def parse_once(text: Column) -> Column:
+    """``try_parse_json(text)`` as the output of a one-row generator.
+
+    Filters on values derived from the payload (such as ``reason IS NULL``)
+    would otherwise be pushed below the projection and repeat the parse for
+    every use; a generator's output cannot be pushed through, so each payload
+    is parsed exactly once.
+    """
+    return F.explode(F.array(F.call_function("try_parse_json", text)))
+
+
 def with_payload(
     df: DataFrame,
     text_col: str,
@@ -75,28 +93,26 @@ def with_payload(
     if render not in ("json", "text"):
         raise ValueError("render must be 'json' or 'text'")
     text = F.col(text_col)
-    # A separate projection keeps the parse from being repeated per use: the
-    # optimizer does not collapse projections that would duplicate it.
-    parsed = df.withColumn("_payload", F.call_function("try_parse_json", text))
+    parsed = df.withColumn("_payload", parse_once(text))
     v = F.col("_payload")
-    key_m = _member(v, key_field)
-    val_m = _member(v, value_field)
+    members = _fence(parsed, {"_km": _member(v, key_field), "_vm": _member(v, value_field)})
+    texts = _fence(members, {"_kt": F.to_json("_km"), "_vt": F.to_json("_vm")})
     reason = (
         F.when(text.isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("malformed_json"))
         .when(~text.rlike(_OBJECT_START), F.lit("not_object"))
-        .when(key_m.isNull() | val_m.isNull(), F.lit("missing_field"))
+        .when(F.col("_km").isNull() | F.col("_vm").isNull(), F.lit("missing_field"))
     )
-    key_json = _render_json(key_m)
-    val_json = _render_json(val_m)
+    key_json = _render_json(F.col("_km"), F.col("_kt"))
+    val_json = _render_json(F.col("_vm"), F.col("_vt"))
     if render == "text":
         key_json, val_json = render_text(key_json), render_text(val_json)
-    out = parsed.withColumn("reason", reason).withColumns(
+    out = texts.withColumn("reason", reason).withColumns(
         {
             "kv_key": F.when(F.col("reason").isNull(), key_json),
             "kv_value": F.when(F.col("reason").isNull(), val_json),
         }
-    )
+    ).drop("_km", "_vm", "_kt", "_vt")
     return out if keep_variant else out.drop("_payload")
 
 

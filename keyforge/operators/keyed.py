@@ -186,23 +186,29 @@ def change_log(accepted: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
 
     Each record is compared with the key's previous record. A window over the
     whole key would put a hot key's entire history in one task, so records are
-    windowed per (key, time bucket) and the first record of a bucket takes its
-    predecessor from a per-bucket summary (one row per key and bucket).
+    hash-partitioned and windowed per (key, time bucket); the first record of
+    a bucket takes its predecessor from a per-bucket summary (one row per key
+    and bucket). The single shuffle on (key, bucket) serves the deduplication
+    of redelivered copies, the window and the summary.
     """
-    d = distinct_accepted(accepted).withColumn("_b", time_bucket(F.col("timestamp"), bucket_seconds))
+    cols = ["kv_key", "kv_value", *ORDER_COLUMNS]
+    d = accepted.select(*cols).withColumn("_b", time_bucket(F.col("timestamp"), bucket_seconds))
+    d = d.repartition("kv_key", "_b").dropDuplicates(["kv_key", "_b", "topic", "partition", "offset"])
     w = Window.partitionBy("kv_key", "_b").orderBy(*ORDER_COLUMNS)
-    ranked = d.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag("kv_value").over(w))
-    summary = d.groupBy("kv_key", "_b").agg(F.max_by("kv_value", record_order()).alias("_last"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (
+        d.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_prev", F.lag("kv_value").over(w))
+        .withColumn("_blast", F.last("kv_value").over(whole))
+    )
     wb = Window.partitionBy("kv_key").orderBy("_b")
-    carried = summary.select(
-        "kv_key", "_b", F.lag("_last").over(wb).alias("_carry"), F.lag("_b").over(wb).alias("_pb")
+    carried = ranked.filter(F.col("_rn") == 1).select(
+        "kv_key", "_b", F.lag("_blast").over(wb).alias("_carry"), F.lag("_b").over(wb).alias("_pb")
     )
     firsts = ranked.filter(F.col("_rn") == 1).join(carried, ["kv_key", "_b"], "left").select(
-        *ranked.columns, F.col("_carry").alias("_p2"), F.col("_pb").isNotNull().alias("_has_prev")
-    )
-    rest = ranked.filter(F.col("_rn") > 1).select(
-        *ranked.columns, F.col("_prev").alias("_p2"), F.lit(True).alias("_has_prev")
+        *cols, F.col("_carry").alias("_p2"), F.col("_pb").isNotNull().alias("_has_prev")
     )
+    rest = ranked.filter(F.col("_rn") > 1).select(*cols, F.col("_prev").alias("_p2"), F.lit(True).alias("_has_prev"))
     allrows = firsts.unionByName(rest)
     changed = ~F.col("_has_prev") | ~F.coalesce(json_values_equal(F.col("kv_value"), F.col("_p2")), F.lit(False))
     return allrows.filter(changed).select(

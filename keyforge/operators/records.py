@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyforge.functions import json_type, render_text, utf8_text, with_payload
+from keyforge.functions.payload import parse_once
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -27,6 +28,22 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an under-split batch input over the cluster's cores.
+
+    Payload parsing is CPU-bound. A source with fewer partitions than cores
+    (one large row group, a small micro-batch) would parse in a few tasks, so
+    it is spread first; such an input is small, so the shuffle is cheap. A
+    source already split at least that wide is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_records(
     records: DataFrame,
     key_field: str = "id",
@@ -36,7 +53,7 @@ def parse_records(
     keep_variant: bool = False,
 ) -> DataFrame:
     """Columns ``keep`` plus ``value_text``, ``kv_key``, ``kv_value`` and ``reason``."""
-    decoded = records.select(*keep, utf8_text("value").alias("value_text"))
+    decoded = spread_small_input(records.select(*keep, "value")).select(*keep, utf8_text("value").alias("value_text"))
     return with_payload(decoded, "value_text", key_field, value_field, render, keep_variant)
 
 
@@ -84,8 +101,9 @@ def topic_counts(records: DataFrame, key_field: str = "id", value_field: str = "
 
 def parse_json_object(records: DataFrame) -> DataFrame:
     """Whether each value is one JSON object, and its number of distinct members."""
-    decoded = records.select("topic", "partition", "offset", utf8_text("value").alias("t"))
-    parsed = decoded.withColumn("_v", F.call_function("try_parse_json", "t"))
+    decoded = spread_small_input(records.select("topic", "partition", "offset", "value"))
+    decoded = decoded.select("topic", "partition", "offset", utf8_text("value").alias("t"))
+    parsed = decoded.withColumn("_v", parse_once(F.col("t")))
     is_object = (
         F.when(F.col("t").isNull(), F.lit(None).cast("boolean"))
         .when(F.col("_v").isNull(), F.lit(False))
@@ -107,8 +125,8 @@ def payload_shape_counts(records: DataFrame, key_field: str = "id", value_field:
     """Count records per (root type, key member type, value member type)."""
     from keyforge.functions.payload import member_path
 
-    decoded = records.select(utf8_text("value").alias("t"))
-    parsed = decoded.withColumn("_v", F.call_function("try_parse_json", "t"))
+    decoded = spread_small_input(records.select("value")).select(utf8_text("value").alias("t"))
+    parsed = decoded.withColumn("_v", parse_once(F.col("t")))
     v = F.col("_v")
     root = (
         F.when(F.col("t").isNull(), F.lit("absent"))

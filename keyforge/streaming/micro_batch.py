@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,8 @@ def start_micro_batches(
     _validate_trigger(interval, available_now)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if skip_empty and batch.isEmpty():
+        # Probing with no columns lets columnar sources answer from metadata.
+        if skip_empty and batch.select(F.lit(1)).isEmpty():
             log.debug("batch %s is empty, skipped", batch_id)
             return
         batch_fn(batch, batch_id)
