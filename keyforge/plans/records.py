@@ -240,7 +240,7 @@ def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("topic", "partition", F.col("offset").alias("off"), utf8_text("value").alias("value"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names)
 # stating the results of the jobs above whose output plain SQL can express.
 
 DEDUP_REDELIVERIES_SQL = """

@@ -33,14 +33,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to executors once per application when it runs from a
-    source checkout rather than an installed distribution, so functions
-    pickled by reference (Arrow handlers, partition writers) import there."""
+    """In local mode, send this package to the Python workers once per
+    application when it runs from a source checkout, so functions pickled by
+    reference (Arrow handlers, partition writers) import there. On a cluster
+    the package is deployed with the job (``--py-files`` or an install)."""
     import keyforge
 
-    app = spark.sparkContext.applicationId
+    sc = spark.sparkContext
+    app = sc.applicationId
     pkg_dir = os.path.dirname(os.path.abspath(keyforge.__file__))
-    if app in _SHIPPED or "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+    if app in _SHIPPED or not sc.master.startswith("local") or "-packages" in pkg_dir:
         return
     archive = os.path.join(tempfile.mkdtemp(prefix="keyforge-pkg-"), "keyforge.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -49,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    sc.addPyFile(archive)
     _SHIPPED.add(app)
 
 
