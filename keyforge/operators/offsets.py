@@ -60,8 +60,13 @@ def takeover_starts(commits: DataFrame, records: DataFrame, group_id: str) -> Da
 
 
 def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset (semi-join on the small start table)."""
-    j = records.join(starts, TP, "inner")
+    """Records at or after their partition's start offset.
+
+    ``starts`` has one row per topic-partition, a count the broker bounds
+    (thousands, not billions), so it is broadcast: a shuffle join on
+    (topic, partition) would put each busy partition's records in one task.
+    """
+    j = records.join(F.broadcast(starts), TP, "inner")
     return j.filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 

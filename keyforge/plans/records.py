@@ -161,19 +161,39 @@ def settings_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settings_ops.current_settings(_table(spark, tables_dir, "encoded_settings"))
 
 
+def _written(spark: SparkSession, purpose: str, rows: DataFrame, writer) -> DataFrame:
+    """Write ``rows`` with ``writer(rows, root, batch_id)`` into a new folder and read them back."""
+    from keyforge.settings import new_work_dir
+
+    root = new_work_dir(spark, purpose)
+    writer(rows, root, 0)
+    return spark.read.parquet(root).select(*rows.columns)
+
+
 def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append-log entries of every non-null record value, clocked by record time."""
-    return outputs.append_log_rows(_table(spark, tables_dir, "record_log"), "audit")
+    """Append every non-null record value to the ``audit`` log, clocked by record time."""
+    from keyforge.sinks.outbound import append_log
+
+    rows = outputs.append_log_rows(_table(spark, tables_dir, "record_log"), "audit")
+    return _written(spark, "append-log", rows, append_log)
 
 
 def channel_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Channel messages of every non-null record value, one channel per topic."""
-    return outputs.channel_rows(_table(spark, tables_dir, "record_log"))
+    """Publish every non-null record value to a channel per topic (one folder per channel)."""
+    from keyforge.sinks.outbound import write_channels
+
+    rows = outputs.channel_rows(_table(spark, tables_dir, "record_log"))
+    return _written(spark, "channels", rows, write_channels)
 
 
 def kafka_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outbound records to topic ``out`` keyed by record time in milliseconds."""
-    return outputs.outbound_rows(_table(spark, tables_dir, "record_log"), "out")
+    """Outbound records to topic ``out`` keyed by record time in milliseconds,
+    written to an outbound table (``keyforge.sinks.outbound.write_kafka`` sends
+    the same rows to a broker)."""
+    from keyforge.sinks.outbound import append_log
+
+    rows = outputs.outbound_rows(_table(spark, tables_dir, "record_log"), "out")
+    return _written(spark, "outbound", rows, append_log)
 
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
