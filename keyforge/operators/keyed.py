@@ -134,28 +134,6 @@ def accounts_to_keyed(accounts: DataFrame) -> DataFrame:
     )
 
 
-def put_rounds(rounds: list[DataFrame]) -> DataFrame:
-    """Apply rounds of puts in order; within a round rows carry an ``_order``
-    column and later rows overwrite earlier ones. Inputs: kv_key, kv_value, _order."""
-    tagged = [r.select("kv_key", "kv_value", F.struct(F.lit(i).alias("round"), "_order").alias("_o")) for i, r in enumerate(rounds)]
-    allputs = tagged[0]
-    for t in tagged[1:]:
-        allputs = allputs.unionByName(t)
-    return allputs.groupBy("kv_key").agg(F.max_by("kv_value", "_o").alias("kv_value"))
-
-
-def account_put_rounds(accounts: DataFrame) -> DataFrame:
-    """Round 1 puts display names; round 2 puts the segment of inactive accounts."""
-    order = F.struct("updated_at", "account_id").alias("_order")
-    r1 = accounts.filter(F.col("display_name").isNotNull()).select(
-        json_quote("account_code").alias("kv_key"), json_quote("display_name").alias("kv_value"), order
-    )
-    r2 = accounts.filter(~F.col("is_active") & F.col("segment").isNotNull()).select(
-        json_quote("account_code").alias("kv_key"), json_quote("segment").alias("kv_value"), order
-    )
-    return put_rounds([r1, r2])
-
-
 def reconcile_accounts(keyed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Compare string keys of the keyed table with the account table, code by code."""
     kv = keyed.filter(F.col("kv_key").startswith('"')).select(

@@ -29,6 +29,20 @@ def apply_session_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB rather than executor heap unless the
+    session chose a provider. One row per key for every key ever seen does not
+    fit in heap at scale. A restarted query keeps the provider recorded in its
+    checkpoint."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _HEAP_STATE) == _HEAP_STATE:
+        spark.conf.set(key, ROCKSDB_STATE)
+
+
 _SHIPPED: set[str] = set()
 
 

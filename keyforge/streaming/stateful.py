@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyforge.operators.records import parse_records
+from keyforge.settings import use_disk_backed_state
 from keyforge.sinks.keyed_table import LAYER_SCHEMA, read_keyed_table, write_layer
 from keyforge.sinks.tables import read_batches, write_batch
 
@@ -45,6 +46,8 @@ def start_latest_state(stream: DataFrame, out_root: str, checkpoint: str, availa
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_layer(batch.filter("_changed").drop("_changed"), out_root, batch_id, "fail")
 
+    use_disk_backed_state(stream.sparkSession)
+
     writer = (
         latest_state(stream)
         .writeStream.outputMode("update")
@@ -67,6 +70,7 @@ def dedup_stream(stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     once the watermark passes it. Records older than the watermark when they
     arrive are late and dropped by Spark; size the delay to the lateness seen.
     """
+    use_disk_backed_state(stream.sparkSession)
     return stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(IDENTITY)
 
 
@@ -100,6 +104,8 @@ def start_minute_rates(stream: DataFrame, out_root: str, checkpoint: str, dedup_
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(minute_rates(batch), out_root, batch_id)
 
+    use_disk_backed_state(stream.sparkSession)
+
     writer = dedup_stream(stream, dedup_watermark).writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "500 milliseconds")
     return writer.start()

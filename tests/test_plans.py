@@ -2,7 +2,7 @@
 
 import os
 
-from keyforge.operators import keyed, offsets, records
+from keyforge.operators import offsets
 from keyforge.plans import records as rec
 from keyforge.sources.records import read_archived_records
 
