@@ -165,9 +165,11 @@ def _written(spark: SparkSession, purpose: str, rows: DataFrame, writer) -> Data
     """Write ``rows`` with ``writer(rows, root, batch_id)`` into a new folder and read them back."""
     from keyforge.settings import new_work_dir
 
+    from keyforge.sinks.tables import read_batches
+
     root = new_work_dir(spark, purpose)
     writer(rows, root, 0)
-    return spark.read.parquet(root).select(*rows.columns)
+    return read_batches(spark, root).select(*rows.columns)
 
 
 def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:

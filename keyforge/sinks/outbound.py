@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyforge.sinks.tables import write_batch
+
 
 def kafka_sink_options(bootstrap_servers: str, client_id: str | None = None, acks: str = "all", extra: dict | None = None) -> dict[str, str]:
     """Options for ``df.write.format("kafka")``; ``acks=all`` so sends are not lost silently."""
@@ -28,11 +30,12 @@ def write_kafka(rows: DataFrame, options: dict[str, str]) -> None:
     out.write.format("kafka").options(**options).save()
 
 
-def write_channels(rows: DataFrame, root: str, batch_id: int) -> None:
-    """One folder per channel value (``channel=<name>``), replaced per batch."""
-    rows.write.mode("overwrite").partitionBy("channel").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
+def write_channels(rows: DataFrame, root: str, batch_id: int) -> str:
+    """One folder per channel value (``channel=<name>``) in the batch's attempt
+    folder; a replayed batch supersedes its earlier attempt."""
+    return write_batch(rows, root, batch_id, partition_by=["channel"])
 
 
-def append_log(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Append entries to a log table, one folder per batch (replays replace)."""
-    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
+def append_log(rows: DataFrame, root: str, batch_id: int) -> str:
+    """Append entries to a log table, one attempt folder per batch."""
+    return write_batch(rows, root, batch_id)

@@ -1,29 +1,70 @@
-"""Table sinks that are safe to replay.
+"""Table sinks that are safe to replay without deleting anything.
 
-Every micro-batch overwrites its own ``batch_id=N`` folder, so running a batch
-again after a failure replaces its output instead of adding copies. Readers
-see the union of all finished batch folders.
+Every attempt at writing micro-batch N goes to a new folder
+``<root>/batch_id=N/attempt=<time>-<id>``; Spark's commit protocol marks a
+finished attempt with ``_SUCCESS``. Readers take, per batch, the newest
+finished attempt, so running a batch again after a failure replaces its output
+for readers while nothing is ever deleted (stale attempts stay unread).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one batch to ``<root>/batch_id=<batch_id>``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one attempt of batch ``batch_id`` under ``root``; returns its folder."""
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
+    writer.parquet(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, root: str) -> list[str]:
+    """Folder of the newest finished attempt of every batch under ``root``.
+
+    Lists folder names only (one entry per batch and attempt); the data files
+    are listed by Spark's reader.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    chosen = []
+    for batch in fs.listStatus(base):
+        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+            continue
+        done = [
+            a.getPath()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory()
+            and a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        ]
+        if done:
+            chosen.append(max(done, key=lambda p: p.getName()).toString())
+    return sorted(chosen)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``root`` (an empty frame if none was written)."""
-    try:
-        return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The finished batches under ``root`` with a ``batch_id`` column when the
+    schema asks for it (an empty frame if none was written)."""
+    paths = committed_attempts(spark, root)
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no finished batch under {root}")
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
+    if schema is None:
+        return df.drop("attempt")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

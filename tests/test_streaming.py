@@ -94,7 +94,7 @@ def test_stateful_latest_emits_only_changes(spark, scratch):
     run_until_done(stateful.start_latest_state(stream_of(spark, inp), out, ck))
     final = {r.kv_key: r.kv_value for r in stateful.read_latest_state(spark, out).collect()}
     assert final == {**WANT, '"k2"': '"newest"'}
-    layers = spark.read.parquet(out)
+    layers = read_batches(spark, out)
     batch1 = sorted(r.kv_key for r in layers.filter("batch_id = 1").collect())
     assert batch1 == ['"k2"']  # k3's late record changed nothing
 
