@@ -48,7 +48,11 @@ def lenient_prefix(text: str) -> bool:
 def json_text(v) -> str:
     if isinstance(v, Decimal):
         return str(v)
-    return json.dumps(v, ensure_ascii=False, default=str)
+    if isinstance(v, list):
+        return "[" + ",".join(json_text(x) for x in v) + "]"
+    if isinstance(v, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + json_text(x) for k, x in v.items()) + "}"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def parse(value: bytes | None, key_field: str = "id", value_field: str = "name"):
