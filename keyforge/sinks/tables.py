@@ -28,8 +28,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return path
 
 
-def committed_attempts(spark: SparkSession, root: str) -> list[str]:
-    """Folder of the newest finished attempt of every batch under ``root``.
+def committed_attempts(spark: SparkSession, root: str, after: int = -1) -> list[str]:
+    """Folder of the newest finished attempt of every batch under ``root``
+    with a batch id greater than ``after``.
 
     Lists folder names only (one entry per batch and attempt); the data files
     are listed by Spark's reader.
@@ -42,7 +43,10 @@ def committed_attempts(spark: SparkSession, root: str) -> list[str]:
         return []
     chosen = []
     for batch in fs.listStatus(base):
-        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        if int(name.split("=", 1)[1]) <= after:
             continue
         done = [
             a.getPath()
@@ -56,10 +60,10 @@ def committed_attempts(spark: SparkSession, root: str) -> list[str]:
     return sorted(chosen)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """The finished batches under ``root`` with a ``batch_id`` column when the
-    schema asks for it (an empty frame if none was written)."""
-    paths = committed_attempts(spark, root)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None, after: int = -1) -> DataFrame:
+    """The finished batches under ``root`` (batch ids above ``after``) with a
+    ``batch_id`` column when the schema asks for it (an empty frame if none)."""
+    paths = committed_attempts(spark, root, after)
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no finished batch under {root}")

@@ -169,3 +169,19 @@ def test_empty_batches_are_skipped(spark, scratch):
     filtered = stream_of(spark, inp).filter("topic = 'none'")
     run_until_done(start_micro_batches(filtered, lambda b, i: seen.append(i), os.path.join(scratch, "ck"), available_now=True))
     assert seen == []
+
+
+def test_compaction_then_more_batches(spark, scratch):
+    from keyforge.sinks.keyed_table import compact
+
+    inp, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    job = KeyedIngest(out_root=out)
+    deliver(spark, inp, BATCH0, "b0")
+    run_until_done(start_keyed_ingest(stream_of(spark, inp), job, ck, available_now=True))
+    assert compact(spark, job.keyed_root) == 0
+    deliver(spark, inp, BATCH1 + [rec("a", 6, 50, "k2", "newest")], "b1")
+    run_until_done(start_keyed_ingest(stream_of(spark, inp), job, ck, available_now=True))
+    assert keyed(spark, job) == {**WANT, '"k2"': '"newest"'}
+    assert compact(spark, job.keyed_root) == 1
+    assert keyed(spark, job) == {**WANT, '"k2"': '"newest"'}
+    assert compact(spark, job.keyed_root) == 1  # nothing new to fold
