@@ -109,9 +109,20 @@ def kv_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kv_merge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed-store dump with the latest stream values upserted."""
-    latest = latest_by_key(spark, tables_dir)
-    return keyed.merge_snapshot(_table(spark, tables_dir, "kv_snapshot"), latest)
+    """The keyed-store dump with the latest stream values upserted.
+
+    Only the stream's latest values are written, as a new layer beside the
+    dump; keys without new records stay in the dump and are not rewritten.
+    """
+    from keyforge.settings import new_work_dir
+    from keyforge.sinks.keyed_table import LAYER_SCHEMA, write_layer
+    from keyforge.sinks.tables import read_batches
+
+    root = new_work_dir(spark, "merge")
+    latest = keyed.latest_with_order(records.accepted_records(_table(spark, tables_dir, "record_log")))
+    write_layer(latest, root, 0, on_error="fail")
+    layer = read_batches(spark, root, LAYER_SCHEMA).select("kv_key", "kv_value")
+    return keyed.merge_snapshot(_table(spark, tables_dir, "kv_snapshot"), layer)
 
 
 def kv_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
