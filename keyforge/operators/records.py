@@ -39,7 +39,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

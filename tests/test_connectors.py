@@ -105,3 +105,53 @@ def test_store_writer_fails_or_skips(spark, scratch):
     with pytest.raises(Exception):
         KeyValueStoreWriter(Factory(scratch, fail=True)).write(df)
     KeyValueStoreWriter(Factory(scratch, fail=True), on_error="skip").write(df)
+
+
+class DictStore:
+    """Made-up store for the test: MGET answers from a fixed mapping."""
+
+    data = {'"a"': '"1"', '"b"': '"2"'}
+
+    def mget(self, keys):
+        return [self.data.get(k) for k in keys]
+
+    def close(self):
+        pass
+
+
+def test_lookup_in_store_batches_keys(spark):
+    from keyforge.sinks.kv_store import lookup_in_store
+
+    df = spark.createDataFrame([(1, '"a"'), (2, '"zz"'), (3, None), (4, '"b"')], "request_id bigint, kv_key string")
+    got = sorted(tuple(r) for r in lookup_in_store(df, DictStore).collect())
+    assert got == [(1, '"a"', '"1"'), (2, '"zz"', None), (3, None, None), (4, '"b"', '"2"')]
+
+
+class RecordingCommands(RecordingPipeline):
+    def xadd(self, name, fields):
+        self.cmds.append(["xadd", name, fields["json_in"], fields["value_ts"]])
+
+    def publish(self, channel, message):
+        self.cmds.append(["publish", channel, message])
+
+
+class CommandClient(RecordingClient):
+    def pipeline(self):
+        return RecordingCommands(self)
+
+
+class CommandFactory(Factory):
+    def __call__(self):
+        return CommandClient(self.folder)
+
+
+def test_xadd_and_publish(spark, scratch):
+    from keyforge.sinks.kv_store import append_to_store_streams, publish_to_channels
+
+    log_rows = spark.createDataFrame([("audit", "{}", "1"), ("audit", "[", "2")], "stream string, json_in string, value_ts string")
+    append_to_store_streams(log_rows, CommandFactory(scratch), chunk_size=1)
+    chans = spark.createDataFrame([("c1", "m1"), ("c2", "m2")], "channel string, message string")
+    publish_to_channels(chans, CommandFactory(scratch))
+    execs, _ = _calls(scratch)
+    cmds = sorted(tuple(c) for e in execs for c in e)
+    assert cmds == [("publish", "c1", "m1"), ("publish", "c2", "m2"), ("xadd", "audit", "[", "2"), ("xadd", "audit", "{}", "1")]
