@@ -140,14 +140,19 @@ def json_values_equal(a: Column, b: Column) -> Column:
     va = F.call_function("try_parse_json", a)
     vb = F.call_function("try_parse_json", b)
     both = va.isNotNull() & vb.isNotNull()
-    num_a = F.call_function("try_variant_get", va, F.lit("$"), F.lit("double"))
-    num_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("double"))
+    # Exact decimals first, so large integers that share a double still differ;
+    # values beyond 38 digits fall back to doubles.
+    dec_a = F.call_function("try_variant_get", va, F.lit("$"), F.lit("decimal(38,10)"))
+    dec_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("decimal(38,10)"))
+    dbl_a = F.call_function("try_variant_get", va, F.lit("$"), F.lit("double"))
+    dbl_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("double"))
+    num_equal = F.when(dec_a.isNotNull() & dec_b.isNotNull(), dec_a == dec_b).otherwise(dbl_a == dbl_b)
     numbers = (json_type(a) == "number") & (json_type(b) == "number")
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("boolean"))
         .when(a == b, F.lit(True))
         .when(~both, F.lit(False))
-        .when(numbers, num_a == num_b)
+        .when(numbers, num_equal)
         .otherwise(F.to_json(va) == F.to_json(vb))
     )
 

@@ -75,3 +75,16 @@ def test_json_quote_escapes_only_what_json_needs(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(json_quote("t")).collect()]
     assert got == [json.dumps(t, ensure_ascii=False) for t in texts]
+
+
+def test_json_values_equal(spark):
+    from keyforge.functions import json_values_equal
+
+    pairs = [
+        ('"a"', '"a"', True), ('"a"', '"A"', False), ("1", "1.0", True), ("1e3", "1000", True),
+        ("12345678901234567890", "12345678901234567891", False), ('{"a":1,"b":[1,2]}', '{"b":[1,2],"a":1}', True),
+        ("{bad", "{bad", True), ("{bad", '{"bad":1}', False), ("null", "null", True), ('"1"', "1", False),
+    ]
+    df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")
+    got = [r[0] for r in df.select(json_values_equal(df["a"], df["b"])).collect()]
+    assert got == [w for _, _, w in pairs]

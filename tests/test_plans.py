@@ -52,3 +52,16 @@ def test_bucketed_order_jobs_match_unbucketed(spark, tables):
     c = sorted(offsets.late_records(rl, 600, range_size=5).collect())
     d = sorted(offsets.late_records(rl, 600, range_size=1 << 40).collect())
     assert c == d and len(c) > 0
+
+
+def test_keyed_ingest_batch_work_is_jvm_only(spark, tables):
+    """The per-batch work of the keyed ingest: parse, reject, reduce per key."""
+    from keyforge.operators.keyed import latest_with_order
+    from keyforge.operators.records import parse_records
+
+    rl = read_archived_records(spark, os.path.join(tables, "record_log.parquet"))
+    parsed = parse_records(rl, keep=("topic", "partition", "offset", "timestamp"))
+    for df in (latest_with_order(parsed.filter("reason IS NULL")), parsed.filter("reason IS NOT NULL")):
+        p = plan_of(df)
+        assert "EvalPython" not in p and "PythonUDF" not in p and "MapInArrow" not in p
+        assert p.count("parseJson(") == 1
