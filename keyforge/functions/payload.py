@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyforge.settings import ensure_json_settings
+
 # Rejection reasons, in the order they are tested.
 REASONS = ("null_value", "malformed_json", "not_object", "missing_field")
 
@@ -92,6 +94,7 @@ def with_payload(
     """
     if render not in ("json", "text"):
         raise ValueError("render must be 'json' or 'text'")
+    ensure_json_settings(df.sparkSession)
     text = F.col(text_col)
     parsed = df.withColumn("_payload", parse_once(text))
     v = F.col("_payload")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyforge.functions import json_quote, json_values_equal, record_order, render_text
+from keyforge.settings import ensure_json_settings
 
 ORDER_COLUMNS = ["timestamp", "topic", "partition", "offset"]
 
@@ -65,6 +66,7 @@ def lookup(requests: DataFrame, keyed: DataFrame, key_col: str = "kv_key") -> Da
 
 def kv_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two keyed tables key by key: added, kept, unchanged or updated."""
+    ensure_json_settings(old.sparkSession)
     o = old.select("kv_key", F.col("kv_value").alias("old_value"), F.lit(True).alias("_in_old"))
     n = new.select("kv_key", F.col("kv_value").alias("new_value"), F.lit(True).alias("_in_new"))
     j = o.join(n, "kv_key", "full")
@@ -169,6 +171,7 @@ def change_log(accepted: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     and bucket). The single shuffle on (key, bucket) serves the deduplication
     of redelivered copies, the window and the summary.
     """
+    ensure_json_settings(accepted.sparkSession)
     cols = ["kv_key", "kv_value", *ORDER_COLUMNS]
     d = accepted.select(*cols).withColumn("_b", time_bucket(F.col("timestamp"), bucket_seconds))
     d = d.repartition("kv_key", "_b").dropDuplicates(["kv_key", "_b", "topic", "partition", "offset"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyforge.functions import json_type, render_text, utf8_text, with_payload
 from keyforge.functions.payload import parse_once
+from keyforge.settings import ensure_json_settings
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -101,6 +102,7 @@ def topic_counts(records: DataFrame, key_field: str = "id", value_field: str = "
 
 def parse_json_object(records: DataFrame) -> DataFrame:
     """Whether each value is one JSON object, and its number of distinct members."""
+    ensure_json_settings(records.sparkSession)
     decoded = spread_small_input(records.select("topic", "partition", "offset", "value"))
     decoded = decoded.select("topic", "partition", "offset", utf8_text("value").alias("t"))
     parsed = decoded.withColumn("_v", parse_once(F.col("t")))
@@ -125,6 +127,7 @@ def payload_shape_counts(records: DataFrame, key_field: str = "id", value_field:
     """Count records per (root type, key member type, value member type)."""
     from keyforge.functions.payload import member_path
 
+    ensure_json_settings(records.sparkSession)
     decoded = spread_small_input(records.select("value")).select(utf8_text("value").alias("t"))
     parsed = decoded.withColumn("_v", parse_once(F.col("t")))
     v = F.col("_v")

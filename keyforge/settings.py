@@ -19,6 +19,14 @@ REQUIRED_SQL_CONF = {
 }
 
 
+def ensure_json_settings(spark: SparkSession) -> None:
+    """Repeated JSON member names resolve to the last occurrence; every
+    operator that parses JSON calls this on its session."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    if spark.conf.get(key, None) != "true":
+        spark.conf.set(key, "true")
+
+
 def apply_session_settings(spark: SparkSession) -> SparkSession:
     """Set the SQL options the library depends on and make the package
     importable by Python workers (idempotent)."""
