@@ -151,9 +151,13 @@ def json_values_equal(a: Column, b: Column) -> Column:
     dbl_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("double"))
     num_equal = F.when(dec_a.isNotNull() & dec_b.isNotNull(), dec_a == dec_b).otherwise(dbl_a == dbl_b)
     numbers = (json_type(a) == "number") & (json_type(b) == "number")
+    # Two JSON strings without escapes denote the same string only if their
+    # texts are equal, which spares parsing the common case.
+    plain_strings = a.startswith('"') & b.startswith('"') & ~a.contains("\\") & ~b.contains("\\")
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("boolean"))
         .when(a == b, F.lit(True))
+        .when(plain_strings, F.lit(False))
         .when(~both, F.lit(False))
         .when(numbers, num_equal)
         .otherwise(F.to_json(va) == F.to_json(vb))
