@@ -112,3 +112,25 @@ def test_handler_opens_once_per_non_empty_partition(spark, scratch):
     out = apply_handler(df, Bound, "id long")
     assert out.count() == 1000
     assert len(os.listdir(scratch)) == 4
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(blobs=st.lists(st.tuples(st.binary(max_size=40), st.booleans(), st.booleans(), st.integers(1, 20)), min_size=1, max_size=30))
+def test_lenient_base64_round_trip(spark, blobs):
+    """Encoded in either alphabet, with or without padding, wrapped and with
+    stray characters, the text decodes back to the bytes (as UTF-8 text)."""
+    import base64
+
+    from keyforge.functions import lenient_base64_text
+
+    rows = []
+    for i, (raw, urlsafe, pad, wrap) in enumerate(blobs):
+        enc = (base64.urlsafe_b64encode if urlsafe else base64.b64encode)(raw).decode()
+        if not pad:
+            enc = enc.rstrip("=")
+        body, tail = enc.rstrip("="), enc[len(enc.rstrip("=")):]
+        wrapped = "\n ".join(body[j : j + wrap] for j in range(0, len(body), wrap)) + "!" + tail
+        rows.append((i, wrapped, raw.decode("utf-8", "replace")))
+    df = spark.createDataFrame(rows, "i int, e string, want string")
+    for r in df.select("want", lenient_base64_text("e").alias("got")).collect():
+        assert r.got == r.want

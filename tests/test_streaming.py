@@ -185,3 +185,17 @@ def test_compaction_then_more_batches(spark, scratch):
     assert compact(spark, job.keyed_root) == 1
     assert keyed(spark, job) == {**WANT, '"k2"': '"newest"'}
     assert compact(spark, job.keyed_root) == 1  # nothing new to fold
+
+
+def test_minute_rates_add_up_over_batches(spark, scratch):
+    inp, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    deliver(spark, inp, BATCH0, "b0")
+    # The second delivery repeats two records (copies) and adds one rejected record.
+    deliver(spark, inp, BATCH0[:2] + BATCH1, "b1")
+    run_until_done(stateful.start_minute_rates(stream_of(spark, inp), out, ck))
+    got = {(r.topic, r.window_start.minute): (r.records, r.accepted) for r in stateful.read_minute_rates(spark, out).collect()}
+    assert got == {("a", 0): (6, 5), ("b", 0): (1, 1)}
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    per_batch = read_batches(spark, out, StructType([*stateful.RATE_SCHEMA.fields, StructField("batch_id", LongType())]))
+    assert per_batch.filter("batch_id = 1").count() == 1  # only the window the batch touched
