@@ -142,7 +142,7 @@ def select_topics(records: DataFrame, subscription: Subscription) -> DataFrame:
     return records.filter(F.col("topic").rlike(f"^(?:{sub.pattern})$"))
 
 
-def _exact_glob(path: str) -> str:
+def exact_file_glob(path: str) -> str:
     """A glob matching exactly one local file, since the file stream source
     needs a folder or a glob, not a file path."""
     head, name = os.path.split(path)
@@ -169,7 +169,7 @@ def read_archived_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if os.path.isfile(path):
-        path = _exact_glob(path)
+        path = exact_file_glob(path)
     records = reader.parquet(path)
     if subscription is None:
         return records
