@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import zipfile
 import uuid
 
@@ -52,6 +53,7 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -66,6 +68,13 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(keyforge.__file__))
     if app in _SHIPPED or not sc.master.startswith("local") or "-packages" in pkg_dir:
         return
+    with _SHIP_LOCK:
+        if app not in _SHIPPED:
+            _ship(sc, pkg_dir)
+            _SHIPPED.add(app)
+
+
+def _ship(sc, pkg_dir: str) -> None:
     archive = os.path.join(tempfile.mkdtemp(prefix="keyforge-pkg-"), "keyforge.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
@@ -74,7 +83,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
