@@ -100,6 +100,16 @@ def topic_counts(records: DataFrame, key_field: str = "id", value_field: str = "
     )
 
 
+def dead_letter_counts(records: DataFrame, key_field: str = "id", value_field: str = "name") -> DataFrame:
+    """Rejected records per topic, reason and UTC hour of record time, for
+    alerting on a producer that starts sending bad payloads. One partial
+    aggregate; copies count as delivered."""
+    parsed = parse_records(records, key_field, value_field, keep=("topic", "timestamp"))
+    rejected = parsed.filter(F.col("reason").isNotNull())
+    hour = F.window("timestamp", "1 hour").start.alias("hour")
+    return rejected.groupBy("topic", "reason", hour).agg(F.count(F.lit(1)).alias("rejected"))
+
+
 def parse_json_object(records: DataFrame) -> DataFrame:
     """Whether each value is one JSON object, and its number of distinct members."""
     ensure_json_settings(records.sparkSession)

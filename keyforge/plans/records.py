@@ -42,6 +42,11 @@ def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.dead_letters(_table(spark, tables_dir, "record_log"))
 
 
+def dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per topic, reason and hour."""
+    return records.dead_letter_counts(_table(spark, tables_dir, "record_log"))
+
+
 def topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received, accepted and rejected counts per topic."""
     return records.topic_counts(_table(spark, tables_dir, "record_log"))

@@ -211,3 +211,22 @@ def test_stream_to_kv_text_merges_spellings(spark, request, which):
     from keyforge.plans import streams
 
     _check_latest(rows_of(streams.stream_to_kv_text(spark, d)), want, skip)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_dead_letter_counts(spark, request, which):
+    import datetime as dt
+
+    d = request.getfixturevalue(which)
+    want, loose = collections.Counter(), collections.Counter()
+    for r in _log(d):
+        reason = brute.parse(r["value"])[2]
+        hour = r["timestamp"].astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        if reason is not None:
+            want[(r["topic"], reason, hour)] += 1
+            if reason == "malformed_json" and brute.lenient_prefix(brute.decode(r["value"])):
+                loose[(r["topic"], reason, hour)] += 1
+    got = {(t[0], t[1], t[2]): t[3] for t in rows_of(rec.dead_letter_counts(spark, d))}
+    for k, n in want.items():
+        assert n - loose[k] <= got.get(k, 0) <= n
+    assert set(got) <= set(want)
