@@ -72,7 +72,10 @@ def parse(value: bytes | None, key_field: str = "id", value_field: str = "name")
 
 
 def same_json(a: str | None, b: str | None) -> bool:
-    """Equal as JSON values: strings exactly, numbers by value, objects unordered."""
+    """Equal as JSON values: strings exactly, objects unordered, numbers by
+    value. Numbers count as equal when equal as exact decimals or as the same
+    IEEE double: a number written with an exponent is held as a double, whose
+    printed form may spell more digits of that same double."""
     if a is None or b is None:
         return a is b
     if a == b:
@@ -80,19 +83,23 @@ def same_json(a: str | None, b: str | None) -> bool:
     if a.startswith('"') or b.startswith('"'):
         return False
     try:
-        return _norm(load(a)) == _norm(load(b))
+        return _eq(load(a), load(b))
     except (ValueError, _Invalid):
         return False
 
 
-def _norm(v):
-    if isinstance(v, bool) or v is None or isinstance(v, str):
-        return v
-    if isinstance(v, (int, Decimal, float)):
-        return Decimal(v)
-    if isinstance(v, list):
-        return [_norm(x) for x in v]
-    return {k: _norm(x) for k, x in v.items()}
+def _is_number(v) -> bool:
+    return isinstance(v, (int, Decimal, float)) and not isinstance(v, bool)
+
+
+def _eq(x, y) -> bool:
+    if _is_number(x) and _is_number(y):
+        return Decimal(x) == Decimal(y) or float(x) == float(y)
+    if isinstance(x, list) and isinstance(y, list):
+        return len(x) == len(y) and all(_eq(p, q) for p, q in zip(x, y))
+    if isinstance(x, dict) and isinstance(y, dict):
+        return x.keys() == y.keys() and all(_eq(x[k], y[k]) for k in x)
+    return type(x) is type(y) and x == y
 
 
 def render_text(j: str) -> str:
