@@ -119,6 +119,15 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest
+    id, and of rows with one id that with the smallest text hash."""
+    rows = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")))
+    groups = near_duplicates(rows, "_key", text_col, **limits)
+    firsts = groups.where("_key = component_id").select("_key").distinct()
+    return rows.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups over the whole ``documents`` table."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
