@@ -15,6 +15,7 @@ from keyforge.llm.common import read_table, stored
 from keyforge.llm.components import connected_components
 
 MAX_EDITS = 2
+_LETTERS = "etaoinsrhldcumgp"
 MIN_CHARS = 40  # shorter lines repeat by chance and stay
 
 
@@ -52,18 +53,48 @@ def probe_keys(line: Column, max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of ``_LETTERS`` occurs, modulo 16, four bits each."""
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in _LETTERS]
+    packed = F.lit(0).cast("long")
+    for place, count in enumerate(counts):
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("long"), 4 * place))
+    return packed
+
+
+def _letters_apart(a: str, b: str) -> Column:
+    """At least how much two lines' letter counts differ; an edit adds two at most."""
+    total = F.lit(0)
+    for place in range(len(_LETTERS)):
+        counts = [F.shiftrightunsigned(side, 4 * place).bitwiseAND(15) for side in (a, b)]
+        apart = F.abs(counts[0] - counts[1])
+        total = total + F.least(apart, 16 - apart)
+    return total
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Pairs ``(a, b)`` of the ids of distinct ``lines(id, line)`` within
-    ``max_edits`` edits, each pair once. Lines need more characters than edits."""
-    index = lines.select(F.col("id").alias("a"), F.length("line").alias("a_length"), F.explode(index_keys(F.col("line"), max_edits)).alias("key"))
-    probe = lines.select(F.col("id").alias("b"), F.length("line").alias("b_length"), F.explode(probe_keys(F.col("line"), max_edits)).alias("key"))
+    ``max_edits`` edits, each pair once. Lines need more characters than edits.
+
+    Lines that share a segment but differ elsewhere, as edited copies do, are
+    told apart by their letter counts before they become a pair.
+    """
+    keyed = lines.withColumns({"length": F.length("line"), "letters": letter_counts(F.col("line"))})
+
+    def side(name: str, keys: Column) -> DataFrame:
+        return keyed.select(*[F.col(c).alias(f"{name}_{c}") for c in ("id", "length", "letters")], F.explode(keys).alias("key"))
+
+    index = side("a", index_keys(F.col("line"), max_edits))
+    probe = side("b", probe_keys(F.col("line"), max_edits))
     # Of two lines of one length, the one with the smaller id is looked up.
-    ordered = (F.col("a_length") < F.col("b_length")) | (F.col("a") < F.col("b"))
-    pairs = index.join(probe, "key").where(ordered & (F.col("a") != F.col("b"))).select("a", "b").distinct()
-    first = lines.select(F.col("id").alias("a"), F.col("line").alias("a_line"))
-    second = lines.select(F.col("id").alias("b"), F.col("line").alias("b_line"))
-    texts = pairs.join(first, "a").join(second, "b")
-    return texts.where(F.levenshtein("a_line", "b_line", max_edits) >= 0).select("a", "b")
+    ordered = (F.col("a_length") < F.col("b_length")) | (F.col("a_id") < F.col("b_id"))
+    close = ordered & (F.col("a_id") != F.col("b_id")) & (_letters_apart("a_letters", "b_letters") <= 2 * max_edits)
+    found = index.join(probe, "key").where(close)
+    pairs = stored(found.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct(), "line-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(lines.join(ids, "id", "left_semi").select("id", "line"), "paired-lines")
+    first, second = (texts.select(F.col("id").alias(n), F.col("line").alias(f"{n}_line")) for n in "ab")
+    return pairs.join(first, "a").join(second, "b").where(F.levenshtein("a_line", "b_line", max_edits) >= 0).select("a", "b")
 
 
 def drop_repeated_lines(
@@ -92,7 +123,7 @@ def drop_repeated_lines(
     at = F.struct("_id", "_hash", "_no")
     unique = stored(
         lines.groupBy("_digest")
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.any_value("_line").alias("line"))
+        .agg(F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_line").alias("line"))
         .withColumn("id", F.monotonically_increasing_id()),
         "distinct-lines",
     )
@@ -101,7 +132,7 @@ def drop_repeated_lines(
     grouped = groups.join(firsts, "component").select("id", "group_first")
     repeated = (
         unique.join(grouped, "id", "left")
-        .where("group_first IS NOT NULL OR first <> last")
+        .where("group_first IS NOT NULL OR n > 1")
         .select("_digest", F.coalesce("group_first", "first").alias("stays"))
     )
     dropped = (
