@@ -9,6 +9,8 @@ take part once. Pairs that share a segment are verified by edit distance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyforge.llm.common import read_table, stored
@@ -30,20 +32,20 @@ def _key(length: Column, part: int, text: Column) -> Column:
     return F.xxhash64(length.cast("int"), F.lit(part), text)
 
 
-def index_keys(line: Column, max_edits: int) -> Column:
-    """One key for each segment of a line."""
-    length, parts = F.length(line), max_edits + 1
+def index_keys(line: Column, length: Column, max_edits: int) -> Column:
+    """One key for each segment of a line of that length."""
+    parts = max_edits + 1
     places = [_segment(length, part, parts) for part in range(parts)]
     return F.array(*[_key(length, part, F.substr(line, start, size)) for part, (start, size) in enumerate(places)])
 
 
-def probe_keys(line: Column, max_edits: int) -> Column:
+def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
     """The keys that a line's substrings can meet in lines up to ``max_edits`` shorter.
 
     A segment may have moved by the edits before it, and by the difference in
     length less the edits behind it.
     """
-    length, parts, keys = F.length(line), max_edits + 1, []
+    parts, keys = max_edits + 1, []
     for shorter in range(max_edits + 1):
         for part in range(parts):
             start, size = _segment(length - shorter, part, parts)
@@ -72,20 +74,25 @@ def _letters_apart(a: str, b: str) -> Column:
     return total
 
 
+def measured(lines: DataFrame) -> DataFrame:
+    """``lines`` with the length and the letter counts of column ``line``."""
+    return lines.withColumns({"length": F.length("line"), "letters": letter_counts(F.col("line"))})
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs ``(a, b)`` of the ids of distinct ``lines(id, line)`` within
+    """Pairs ``(a, b)`` of the ids of distinct, ``measured`` lines within
     ``max_edits`` edits, each pair once. Lines need more characters than edits.
 
     Lines that share a segment but differ elsewhere, as edited copies do, are
     told apart by their letter counts before they become a pair.
     """
-    keyed = lines.withColumns({"length": F.length("line"), "letters": letter_counts(F.col("line"))})
 
-    def side(name: str, keys: Column) -> DataFrame:
-        return keyed.select(*[F.col(c).alias(f"{name}_{c}") for c in ("id", "length", "letters")], F.explode(keys).alias("key"))
+    def side(name: str, keys_of: Callable[[Column, Column, int], Column]) -> DataFrame:
+        keys = keys_of(F.col("line"), F.col("length"), max_edits)
+        named = [F.col(c).alias(f"{name}_{c}") for c in ("id", "length", "letters")]
+        return lines.select(*named, keys.alias("keys")).withColumn("key", F.explode("keys")).drop("keys")
 
-    index = side("a", index_keys(F.col("line"), max_edits))
-    probe = side("b", probe_keys(F.col("line"), max_edits))
+    index, probe = side("a", index_keys), side("b", probe_keys)
     # Of two lines of one length, the one with the smaller id is looked up.
     ordered = (F.col("a_length") < F.col("b_length")) | (F.col("a_id") < F.col("b_id"))
     close = ordered & (F.col("a_id") != F.col("b_id")) & (_letters_apart("a_letters", "b_letters") <= 2 * max_edits)
@@ -121,13 +128,11 @@ def drop_repeated_lines(
         .withColumn("_digest", F.unhex(F.md5("_line")))
     )
     at = F.struct("_id", "_hash", "_no")
-    unique = stored(
-        lines.groupBy("_digest")
-        .agg(F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_line").alias("line"))
-        .withColumn("id", F.monotonically_increasing_id()),
-        "distinct-lines",
+    distinct = lines.groupBy("_digest").agg(
+        F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_line").alias("line")
     )
-    groups = connected_components(near_lines(unique.select("id", "line"), max_edits)).withColumnRenamed("node", "id")
+    unique = stored(measured(distinct).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+    groups = connected_components(near_lines(unique, max_edits)).withColumnRenamed("node", "id")
     firsts = groups.join(unique, "id").groupBy("component").agg(F.min("first").alias("group_first"))
     grouped = groups.join(firsts, "component").select("id", "group_first")
     repeated = (

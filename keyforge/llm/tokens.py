@@ -9,7 +9,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_PARTS = 500_000
 
 
