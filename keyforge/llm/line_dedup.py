@@ -21,22 +21,31 @@ _LETTERS = "etaoinsrhldcumgp"
 MIN_CHARS = 40  # shorter lines repeat by chance and stay
 
 
-def _segment(length: Column, part: int, parts: int) -> tuple[Column, Column]:
-    """Start, from 1, and size of a segment; the last ones take what is left over."""
-    size, over = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    longer = F.greatest(over - (parts - part), F.lit(0))  # longer segments before this one
-    return 1 + part * size + longer, size + F.when(part >= parts - over, 1).otherwise(0)
+def _keys(line: Column, length: Column, max_edits: int, places: list[tuple[int, int, int]]) -> Column:
+    """Hashes of substrings of ``line`` for ``places``: how much shorter the other
+    line is, which of its segments is meant, and how far that has moved.
 
+    One function over a constant array, as spelt-out expressions for every place
+    make a method too long for the JVM to compile. Four bytes a character let it
+    cut substrings without counting characters from the start.
+    """
+    parts = max_edits + 1
+    constants = F.array(*[F.struct(*map(F.lit, place)) for place in places])
+
+    def key(wide: Column, place: Column) -> Column:
+        other, part = length - place["col1"], place["col2"]
+        over = other % parts  # so many segments, the last ones, have one character more
+        size = ((other - over) / parts).cast("int")
+        start = 1 + part * size + F.greatest(over - parts + part, F.lit(0)) + place["col3"]
+        return F.xxhash64(other, part, F.substr(wide, 4 * start - 3, 4 * (size + (part >= parts - over).cast("int"))))
 
-def _key(length: Column, part: int, text: Column) -> Column:
-    return F.xxhash64(length.cast("int"), F.lit(part), text)
+    wide = F.array(F.encode(line, "UTF-32"))
+    return F.transform(wide, lambda w: F.transform(constants, lambda place: key(w, place)))[0]
 
 
 def index_keys(line: Column, length: Column, max_edits: int) -> Column:
     """One key for each segment of a line of that length."""
-    parts = max_edits + 1
-    places = [_segment(length, part, parts) for part in range(parts)]
-    return F.array(*[_key(length, part, F.substr(line, start, size)) for part, (start, size) in enumerate(places)])
+    return _keys(line, length, max_edits, [(0, part, 0) for part in range(max_edits + 1)])
 
 
 def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
@@ -45,23 +54,24 @@ def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
     A segment may have moved by the edits before it, and by the difference in
     length less the edits behind it.
     """
-    parts, keys = max_edits + 1, []
+    places = []
     for shorter in range(max_edits + 1):
-        for part in range(parts):
-            start, size = _segment(length - shorter, part, parts)
-            behind = parts - 1 - part
-            for moved in range(max(-part, shorter - behind), min(part, shorter + behind) + 1):
-                keys.append(_key(length - shorter, part, F.substr(line, start + moved, size)))
-    return F.array_distinct(F.array(*keys))
+        for part in range(max_edits + 1):
+            behind = max_edits - part
+            moves = range(max(-part, shorter - behind), min(part, shorter + behind) + 1)
+            places += [(shorter, part, moved) for moved in moves]
+    return _keys(line, length, max_edits, places)
 
 
 def letter_counts(line: Column) -> Column:
     """How often each of ``_LETTERS`` occurs, modulo 16, four bits each."""
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in _LETTERS]
-    packed = F.lit(0).cast("long")
-    for place, count in enumerate(counts):
-        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("long"), 4 * place))
-    return packed
+
+    def count(letter: Column, place: Column) -> Column:
+        found = (F.octet_length(line) - F.octet_length(F.replace(line, letter, F.lit("")))).bitwiseAND(15).cast("long")
+        return F.call_function("shiftleft", found, 4 * place)
+
+    counts = F.transform(F.array(*map(F.lit, _LETTERS)), count)
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda packed, n: packed.bitwiseOR(n))
 
 
 def _letters_apart(a: str, b: str) -> Column:
