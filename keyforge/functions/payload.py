@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyforge.settings import ensure_json_settings
 
@@ -37,15 +38,26 @@ def _member(variant: Column, name: str) -> Column:
     return F.call_function("try_variant_get", variant, F.lit(member_path(name)), F.lit("variant"))
 
 
-def _render_json(member: Column, text: Column) -> Column:
-    """JSON text of a VARIANT value, given ``text = to_json(member)``.
+def scalar_json(member: Column, text: Column) -> Column:
+    """JSON text of a VARIANT scalar, given ``text = to_json(member)``.
 
     The VARIANT parser stores ``1000123.0`` as an exact decimal with its trailing
     zeros removed, which would print as an integer; such values get ``.0`` back
-    so a number written with a fraction never reads as an integer.
+    so a number written with a fraction never reads as an integer. Integers
+    beyond 18 digits are decimals too and stay as they are.
     """
     is_decimal = F.startswith(F.call_function("schema_of_variant", member), F.lit("DECIMAL"))
-    return F.when(text.rlike(r"^-?[0-9]+$") & is_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(text.rlike(r"^-?[0-9]{1,18}$") & is_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
+def _render_json(member: Column, text: Column, payload: Column, name: str) -> Column:
+    """As :func:`scalar_json`, but exact for integers of any length, and for
+    whole-valued fractions inside objects and arrays. Their text comes from the
+    payload itself; only those and other nested values parse it again."""
+    written = F.from_json(payload, T.StructType([T.StructField(name, T.StringType())]))[name]
+    long_integer = text.rlike(r"^-?[0-9.]+E[0-9]+$") & written.rlike("^-?[0-9]+$")
+    nested_fraction = text.rlike(r"^[{\[]") & written.rlike(r"[:,\[]-?[0-9]+\.0[,}\]]")
+    return F.when(nested_fraction | long_integer, written).otherwise(scalar_json(member, text))
 
 
 def _fence(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
@@ -106,8 +118,8 @@ def with_payload(
         .when(~text.rlike(_OBJECT_START), F.lit("not_object"))
         .when(F.col("_km").isNull() | F.col("_vm").isNull(), F.lit("missing_field"))
     )
-    key_json = _render_json(F.col("_km"), F.col("_kt"))
-    val_json = _render_json(F.col("_vm"), F.col("_vt"))
+    key_json = _render_json(F.col("_km"), F.col("_kt"), text, key_field)
+    val_json = _render_json(F.col("_vm"), F.col("_vt"), text, value_field)
     if render == "text":
         key_json, val_json = render_text(key_json), render_text(val_json)
     out = texts.withColumn("reason", reason).withColumns(
@@ -133,6 +145,12 @@ def json_type(json_text: Column) -> Column:
     )
 
 
+def _digits(number: Column) -> Column:
+    """A number's text without white space, closing zeros of its fraction and a zero's sign."""
+    short = F.regexp_replace(F.regexp_replace(number, r"\s|(?<=\.[0-9]{0,400})0+\s*$", ""), r"\.$", "")
+    return F.regexp_replace(short, "^-0$", "0")
+
+
 def json_values_equal(a: Column, b: Column) -> Column:
     """True when two JSON texts denote the same JSON value.
 
@@ -143,13 +161,10 @@ def json_values_equal(a: Column, b: Column) -> Column:
     va = F.call_function("try_parse_json", a)
     vb = F.call_function("try_parse_json", b)
     both = va.isNotNull() & vb.isNotNull()
-    # Exact decimals first, so large integers that share a double still differ;
-    # values beyond 38 digits fall back to doubles.
-    dec_a = F.call_function("try_variant_get", va, F.lit("$"), F.lit("decimal(38,10)"))
-    dec_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("decimal(38,10)"))
     dbl_a = F.call_function("try_variant_get", va, F.lit("$"), F.lit("double"))
     dbl_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("double"))
-    num_equal = F.when(dec_a.isNotNull() & dec_b.isNotNull(), dec_a == dec_b).otherwise(dbl_a == dbl_b)
+    # Written without an exponent, equal numbers have equal digits at any length.
+    num_equal = F.when(a.rlike("[eE]") | b.rlike("[eE]"), dbl_a == dbl_b).otherwise(_digits(a) == _digits(b))
     numbers = (json_type(a) == "number") & (json_type(b) == "number")
     # Two JSON strings without escapes denote the same string only if their
     # texts are equal, which spares parsing the common case.

@@ -29,22 +29,6 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an under-split batch input over the cluster's cores.
-
-    Payload parsing is CPU-bound. A source with fewer partitions than cores
-    (one large row group, a small micro-batch) would parse in a few tasks, so
-    it is spread first; such an input is small, so the shuffle is cheap. A
-    source already split at least that wide is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_records(
     records: DataFrame,
     key_field: str = "id",
@@ -52,9 +36,15 @@ def parse_records(
     render: str = "json",
     keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp"),
     keep_variant: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Columns ``keep`` plus ``value_text``, ``kv_key``, ``kv_value`` and ``reason``."""
-    decoded = spread_small_input(records.select(*keep, "value")).select(*keep, utf8_text("value").alias("value_text"))
+    """Columns ``keep`` plus ``value_text``, ``kv_key``, ``kv_value`` and ``reason``.
+
+    ``partitions`` spreads the records over that many tasks before they are
+    parsed, for sources with fewer splits than the cluster has cores.
+    """
+    needed = records.select(*keep, "value")
+    decoded = (needed.repartition(partitions) if partitions else needed).select(*keep, utf8_text("value").alias("value_text"))
     return with_payload(decoded, "value_text", key_field, value_field, render, keep_variant)
 
 
@@ -113,8 +103,7 @@ def dead_letter_counts(records: DataFrame, key_field: str = "id", value_field: s
 def parse_json_object(records: DataFrame) -> DataFrame:
     """Whether each value is one JSON object, and its number of distinct members."""
     ensure_json_settings(records.sparkSession)
-    decoded = spread_small_input(records.select("topic", "partition", "offset", "value"))
-    decoded = decoded.select("topic", "partition", "offset", utf8_text("value").alias("t"))
+    decoded = records.select("topic", "partition", "offset", utf8_text("value").alias("t"))
     parsed = decoded.withColumn("_v", parse_once(F.col("t")))
     is_object = (
         F.when(F.col("t").isNull(), F.lit(None).cast("boolean"))
@@ -138,7 +127,7 @@ def payload_shape_counts(records: DataFrame, key_field: str = "id", value_field:
     from keyforge.functions.payload import member_path
 
     ensure_json_settings(records.sparkSession)
-    decoded = spread_small_input(records.select("value")).select(utf8_text("value").alias("t"))
+    decoded = records.select(utf8_text("value").alias("t"))
     parsed = decoded.withColumn("_v", parse_once(F.col("t")))
     v = F.col("_v")
     root = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import zipfile
@@ -89,11 +90,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job scratch data.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Only when neither is set, as in local tests, a fresh local folder is made
-    and registered as the checkpoint directory so later calls agree.
+    Only when neither is set and the master is local, as in tests, a fresh local
+    folder is made and registered as the checkpoint directory so later calls
+    agree. On a cluster that raises: executors would write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyforge-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -77,45 +77,45 @@ def dedup_stream(stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
 RATE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
         T.StructField("window_start", T.TimestampType()),
-        T.StructField("records", T.LongType()),
-        T.StructField("accepted", T.LongType()),
+        T.StructField("accepted", T.BooleanType()),
     ]
 )
 
 
-def minute_rates(batch: DataFrame, key_field: str = "id", value_field: str = "name") -> DataFrame:
-    """Records and accepted records per topic and one-minute window of record time."""
-    parsed = parse_records(batch, key_field, value_field, keep=("topic", "timestamp"))
-    return parsed.groupBy("topic", F.window("timestamp", "1 minute").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason").isNull()).alias("accepted")
-    )
+def record_minutes(batch: DataFrame, key_field: str = "id", value_field: str = "name") -> DataFrame:
+    """One narrow row per record: its position, its minute, and whether it is accepted."""
+    parsed = parse_records(batch, key_field, value_field)
+    minute = F.date_trunc("minute", "timestamp").alias("window_start")
+    return parsed.select(*IDENTITY, minute, F.col("reason").isNull().alias("accepted"))
 
 
-def start_minute_rates(stream: DataFrame, out_root: str, checkpoint: str, dedup_watermark: str = "1 day",
-                       available_now: bool = True, interval: str | None = None):
-    """Per micro-batch, write the updated windows' counts from that batch.
+def start_minute_rates(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
+                       interval: str | None = None):
+    """Per micro-batch, write the minute of each of its records.
 
-    Copies are removed by :func:`dedup_stream` first; the windows a batch
-    touches are emitted as that batch's partial counts, which
-    :func:`read_minute_rates` adds up.
+    :func:`read_minute_rates` counts them. Copies are removed there, so the
+    stream holds no state and a record counts however late it arrives.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(minute_rates(batch), out_root, batch_id)
+        write_batch(record_minutes(batch), out_root, batch_id)
 
-    use_disk_backed_state(stream.sparkSession)
-
-    writer = dedup_stream(stream, dedup_watermark).writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "500 milliseconds")
     return writer.start()
 
 
 def read_minute_rates(spark: SparkSession, out_root: str) -> DataFrame:
-    """Totals per topic and window over all emitted batches."""
-    parts = read_batches(spark, out_root, RATE_SCHEMA)
-    return parts.groupBy("topic", "window_start").agg(
-        F.sum("records").cast("long").alias("records"), F.sum("accepted").cast("long").alias("accepted")
+    """Records and accepted records per topic and one-minute window of record
+    time over all batches; a redelivered record counts once."""
+    records = read_batches(spark, out_root, RATE_SCHEMA).groupBy(*IDENTITY).agg(
+        F.min("window_start").alias("window_start"), F.max("accepted").alias("accepted")
+    )
+    return records.groupBy("topic", "window_start").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("accepted").alias("accepted")
     )
 
 
@@ -123,9 +123,9 @@ __all__ = [
     "LAYER_SCHEMA",
     "dedup_stream",
     "latest_state",
-    "minute_rates",
     "read_latest_state",
     "read_minute_rates",
+    "record_minutes",
     "start_latest_state",
     "start_minute_rates",
 ]

@@ -1,8 +1,10 @@
 """Column expressions on literal edge cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyforge.functions import json_quote, lenient_base64_text, normalize_line_ends, with_payload
+from keyforge.functions.payload import json_values_equal
 from keyforge.settings import apply_session_settings
 
 # Payloads made up for the test, with the key, value and reason they must give.
@@ -88,3 +90,33 @@ def test_json_values_equal(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")
     got = [r[0] for r in df.select(json_values_equal(df["a"], df["b"])).collect()]
     assert got == [w for _, _, w in pairs]
+
+
+@pytest.mark.parametrize(
+    "payload,key",
+    [
+        ('{"id":12345678901234567890,"name":1}', "12345678901234567890"),
+        ('{"id":1234567890123456789012345678901234567890123,"name":1}', "1234567890123456789012345678901234567890123"),
+        ('{"id":1000123.0,"name":1}', "1000123.0"),
+        ('{"id":{"v":2.0},"name":1}', '{"v":2.0}'),
+        ('{"id":"x","id":7,"name":1}', "7"),
+    ],
+)
+def test_numbers_keep_their_digits_and_fractions(spark, payload, key):
+    df = spark.createDataFrame([(payload,)], "t string")
+    assert with_payload(df, "t").first().kv_key == key
+
+
+@pytest.mark.parametrize(
+    "a,b,same",
+    [
+        ("0.00000000001", "0.00000000002", False),
+        ("123456789012345678901234567890123456789", "123456789012345678901234567890123456788", False),
+        ("1000", "1e3", True),
+        ("2.50", "2.5", True),
+        ("7.0", "7", True),
+    ],
+)
+def test_numbers_compare_by_value(spark, a, b, same):
+    df = spark.createDataFrame([(a, b)], "a string, b string")
+    assert df.select(json_values_equal(F.col("a"), F.col("b"))).first()[0] is same

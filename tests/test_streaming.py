@@ -195,7 +195,15 @@ def test_minute_rates_add_up_over_batches(spark, scratch):
     run_until_done(stateful.start_minute_rates(stream_of(spark, inp), out, ck))
     got = {(r.topic, r.window_start.minute): (r.records, r.accepted) for r in stateful.read_minute_rates(spark, out).collect()}
     assert got == {("a", 0): (6, 5), ("b", 0): (1, 1)}
-    from pyspark.sql.types import LongType, StructField, StructType
 
-    per_batch = read_batches(spark, out, StructType([*stateful.RATE_SCHEMA.fields, StructField("batch_id", LongType())]))
-    assert per_batch.filter("batch_id = 1").count() == 1  # only the window the batch touched
+
+def test_minute_rates_count_late_records(spark, scratch):
+    """A record that arrives in a later batch, days behind the others, still counts."""
+    inp, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    deliver(spark, inp, BATCH1, "b0")
+    run_until_done(stateful.start_minute_rates(stream_of(spark, inp), out, ck))
+    first = sum(r.records for r in stateful.read_minute_rates(spark, out).collect())
+    late = rec("a", 999, 5, "k9", "late")
+    deliver(spark, inp, [tuple(v - dt.timedelta(days=3) if isinstance(v, dt.datetime) else v for v in late)], "b1")
+    run_until_done(stateful.start_minute_rates(stream_of(spark, inp), out, ck))
+    assert sum(r.records for r in stateful.read_minute_rates(spark, out).collect()) == first + 1
