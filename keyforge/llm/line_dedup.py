@@ -10,6 +10,7 @@ take part once. Pairs that share a segment are verified by edit distance.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -39,19 +40,18 @@ def index_keys(line: Column, length: Column, max_edits: int) -> Column:
     return F.array(*[_key(length, part, F.substr(line, start, size)) for part, (start, size) in enumerate(places)])
 
 
-def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The keys that a line's substrings can meet in lines up to ``max_edits`` shorter.
+def probe_keys(line: Column, length: Column, max_edits: int, shorter: int) -> Column:
+    """The keys that a line's substrings can meet in lines ``shorter`` characters shorter.
 
     A segment may have moved by the edits before it, and by the difference in
     length less the edits behind it.
     """
     parts, keys = max_edits + 1, []
-    for shorter in range(max_edits + 1):
-        for part in range(parts):
-            start, size = _segment(length - shorter, part, parts)
-            behind = parts - 1 - part
-            for moved in range(max(-part, shorter - behind), min(part, shorter + behind) + 1):
-                keys.append(_key(length - shorter, part, F.substr(line, start + moved, size)))
+    for part in range(parts):
+        start, size = _segment(length - shorter, part, parts)
+        behind = parts - 1 - part
+        for moved in range(max(-part, shorter - behind), min(part, shorter + behind) + 1):
+            keys.append(_key(length - shorter, part, F.substr(line, start + moved, size)))
     return F.array_distinct(F.array(*keys))
 
 
@@ -87,12 +87,14 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     told apart by their letter counts before they become a pair.
     """
 
-    def side(name: str, keys_of: Callable[[Column, Column, int], Column]) -> DataFrame:
-        keys = keys_of(F.col("line"), F.col("length"), max_edits)
+    def side(name: str, keys_of: Callable[..., Column], *shorter: int) -> DataFrame:
+        keys = keys_of(F.col("line"), F.col("length"), max_edits, *shorter)
         named = [F.col(c).alias(f"{name}_{c}") for c in ("id", "length", "letters")]
-        return lines.select(*named, keys.alias("keys")).withColumn("key", F.explode("keys")).drop("keys")
+        return lines.select(*named, F.explode(keys).alias("key"))  # as a column first, the keys would be computed twice
 
-    index, probe = side("a", index_keys), side("b", probe_keys)
+    index = side("a", index_keys)
+    # One select for each difference in length: the JVM doesn't compile methods as long as all keys at once make.
+    probe = reduce(DataFrame.union, [side("b", probe_keys, shorter) for shorter in range(max_edits + 1)])
     # Of two lines of one length, the one with the smaller id is looked up.
     ordered = (F.col("a_length") < F.col("b_length")) | (F.col("a_id") < F.col("b_id"))
     close = ordered & (F.col("a_id") != F.col("b_id")) & (_letters_apart("a_letters", "b_letters") <= 2 * max_edits)
@@ -121,9 +123,9 @@ def drop_repeated_lines(
     ``n_lines_dropped`` is replaced.
     """
     docs = docs.drop("n_lines_dropped")
-    place = [F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash")]
+    hashed = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
     lines = (
-        docs.select(*place, F.posexplode(F.split(text_col, "\n", -1)).alias("_no", "_line"))
+        hashed.select("_id", "_hash", F.posexplode(F.split("_text", "\n", -1)).alias("_no", "_line"))
         .where(F.length("_line") >= max(min_chars, max_edits + 1))
         .withColumn("_digest", F.unhex(F.md5("_line")))
     )
