@@ -11,7 +11,9 @@ the other half trains the network on each document's highest-scoring window.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -68,12 +70,12 @@ class ToxicityModel:
 
     def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs by word, word numbers by window, and each text's first window."""
-        known: dict[bytes, int] = {}
+        known: dict[bytes, int] = defaultdict(count(1).__next__)
         ids: list[int] = []
         starts, ends, first = [], [], []
         for text in texts:
             at = len(ids)
-            ids += [known.setdefault(w, len(known) + 1) for w in words_of(text)]
+            ids += map(known.__getitem__, words_of(text))
             last = max(at, len(ids) - WINDOW_WORDS)
             first.append(len(starts))
             starts += [*range(at, last, STRIDE_WORDS), last]
@@ -161,6 +163,12 @@ def gradient(net: dict, inputs: np.ndarray, windows: np.ndarray, labels: np.ndar
     return out
 
 
+def _used(inputs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs of the words in ``windows`` alone, and the windows renumbered; row 0 stays the padding."""
+    words, places = np.unique(np.append(0, windows), return_inverse=True)
+    return inputs[words], places[1:].reshape(windows.shape)
+
+
 def _weights(buckets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How much likelier a toxic text holds each bucket: log odds, less for rare ones."""
     counts = np.zeros((2, 1 << _BUCKET_BITS))
@@ -202,7 +210,7 @@ def train(texts: list[bytes], labels: list[int], rounds: int = 6, seed: int = 7)
         for _ in range(STEPS_PER_ROUND):
             step += 1
             part = rng.integers(0, len(top), 64)
-            for k, g in gradient(net, inputs, windows[top[part]], labels[rest][part]).items():
+            for k, g in gradient(net, *_used(inputs, windows[top[part]]), labels[rest][part]).items():
                 mean, square = moments[k]
                 mean += 0.1 * (g - mean)
                 square += 0.01 * (g**2 - square)
