@@ -164,7 +164,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     found = find_passages(docs, benchmark, text_col, **names)
     if remove == "documents":
         return found.where(F.size("hits") == 0).select(*docs.columns)
-    cut = F.udf(lambda text, hits: cut_spans(text.encode(), [h.asDict() for h in hits]).decode(), "string")
+    cut = F.udf(lambda text, hits: cut_spans((text or "").encode(), [h.asDict() for h in hits]).decode(), "string")
+    # The function also sees rows without hits, null texts among them.
     text = F.when(F.size("hits") > 0, cut(text_col, "hits")).otherwise(F.col(text_col))
     return found.withColumn(text_col, text).select(*docs.columns)
 
