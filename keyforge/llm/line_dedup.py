@@ -19,7 +19,8 @@ from keyforge.llm.components import connected_components
 
 MAX_EDITS = 2
 _LETTERS = "etaoinsrhldcumgp"
-MIN_CHARS = 40  # shorter lines repeat by chance and stay
+MIN_CHARS = 40  # an edit or two can turn a shorter line into another one
+_WORD = r"[\p{L}\p{N}]"
 
 
 def _segment(length: Column, part: int, parts: int) -> tuple[Column, Column]:
@@ -115,9 +116,10 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, and ``n_lines_dropped``.
 
-    Lines of at least ``min_chars`` characters that are equal, or linked by
-    steps of at most ``max_edits`` edits, form a class. The first of a class, by
-    document id and line, stays; the others go, also within one document. Rows
+    Lines with a word that are equal form a class, and so do those of at least
+    ``min_chars`` characters linked by steps of at most ``max_edits`` edits. The
+    first of a class, by document id and line, stays; the others go, also within
+    one document. Lines without a letter or digit, such as rules, stay. Rows
     with the same id and text share their outcome. Every row stays, with an
     empty text if all its lines went; a null text stays null. An earlier
     ``n_lines_dropped`` is replaced.
@@ -126,7 +128,7 @@ def drop_repeated_lines(
     hashed = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
     lines = (
         hashed.select("_id", "_hash", F.posexplode(F.split("_text", "\n", -1)).alias("_no", "_line"))
-        .where(F.length("_line") >= max(min_chars, max_edits + 1))
+        .where(F.col("_line").rlike(_WORD))
         .withColumn("_digest", F.unhex(F.md5("_line")))
     )
     at = F.struct("_id", "_hash", "_no")
@@ -134,7 +136,8 @@ def drop_repeated_lines(
         F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_line").alias("line")
     )
     unique = stored(measured(distinct).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
-    groups = connected_components(near_lines(unique, max_edits)).withColumnRenamed("node", "id")
+    long = unique.where(F.col("length") >= max(min_chars, max_edits + 1))
+    groups = connected_components(near_lines(long, max_edits)).withColumnRenamed("node", "id")
     firsts = groups.join(unique, "id").groupBy("component").agg(F.min("first").alias("group_first"))
     grouped = groups.join(firsts, "component").select("id", "group_first")
     repeated = (

@@ -113,9 +113,9 @@ def test_repeated_lines_go_but_the_first(spark):
     long = "A line that is long enough to be compared with the others."
     near = long.replace("others", "other")
     rows = [
-        (2, f"{near}\nshort\nown text, which no other document holds a copy of", "a"),
-        (1, f"short\n{long}\n{long}", "b"),
-        (1, f"short\n{long}\n{long}", "b"),
+        (2, f"{near}\nshort\nshore\nown text, which no other document holds a copy of", "a"),
+        (1, f"short\n***\n{long}\n{long}\n***", "b"),
+        (1, f"short\n***\n{long}\n{long}\n***", "b"),
         (5, long, "c"),
         (None, None, "d"),
         (6, "", "e"),
@@ -123,8 +123,8 @@ def test_repeated_lines_go_but_the_first(spark):
     docs = spark.createDataFrame(rows, DOCS).withColumn("line", F.lit(1)).withColumn("n_lines_dropped", F.lit("old"))
     got = {(r.doc_id, r.text, r.lang, r.n_lines_dropped) for r in drop_repeated_lines(docs).collect()}
     assert got == {
-        (2, "short\nown text, which no other document holds a copy of", "a", 1),
-        (1, f"short\n{long}", "b", 1),
+        (2, "shore\nown text, which no other document holds a copy of", "a", 2),
+        (1, f"short\n***\n{long}\n***", "b", 1),
         (5, "", "c", 1),
         (None, None, "d", 0),
         (6, "", "e", 0),
