@@ -19,9 +19,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier one has."""
-    changed = F.col("n_lines_dropped") > 0
-    cut = line_dedup.drop_repeated_lines(docs)
+    """All documents, without lines and passages that an earlier one has."""
+    changed = F.length("text") < F.col("length_before")
+    cut = line_dedup.drop_repeated_lines(docs.withColumn("length_before", F.length("text")))
     return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -1,4 +1,8 @@
-"""Remove lines that repeat, exactly or within a few edits, across a corpus.
+"""Remove lines and passages that repeat, exactly or nearly, across a corpus.
+
+Lines are compared in pieces, a sentence or a few short ones each, so a passage
+is found wherever it stands in a longer line. Pieces are near copies within a
+few edits of letters or, if they are long enough, of whole words.
 
 Lines within ``t`` edits are found by segment partition: a line is cut into t +
 1 segments, and a line within t edits must hold one of them unchanged, near the
@@ -21,6 +25,10 @@ MAX_EDITS = 2
 _LETTERS = "etaoinsrhldcumgp"
 MIN_CHARS = 40  # an edit or two can turn a shorter line into another one
 _WORD = r"[\p{L}\p{N}]"
+WORD_EDITS = {1: (10, 30), 2: (30, 1 << 30)}  # least and most words of pieces within so many edited words
+# Up to a sentence's end, if enough stands before and after it; a sentence without an end is cut from its start on.
+_PIECE = r"(?s).{%d,300}?(?:[.!?]\s+|[。！？]\s*)(?=.{%d})|.{300}(?=.{%d})|.+"
+_BETWEEN_WORDS = r"\s+|(?<=[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF])"  # some scripts have no spaces
 
 
 def _segment(length: Column, part: int, parts: int) -> tuple[Column, Column]:
@@ -107,6 +115,40 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(F.levenshtein("a_line", "b_line", max_edits) >= 0).select("a", "b")
 
 
+def pieces(line: Column, min_chars: int = MIN_CHARS) -> Column:
+    """``line`` cut at ends of sentences; no piece is shorter than ``min_chars``, unless the line is."""
+    return F.regexp_extract_all(line, F.lit(_PIECE % ((max(min_chars, 1),) * 3)), F.lit(0))
+
+
+def in_words(lines: DataFrame) -> DataFrame:
+    """``lines``, measured, with one character in place of each word: an edited
+    word is one edit. Of different words, one pair in 16,384 shares a character."""
+    hashes = F.transform(F.split(F.trim("line"), _BETWEEN_WORDS), lambda word: F.hash(word))
+
+    def character(n: Column) -> Column:  # three bytes of UTF-8, with 2, 6 and 6 bits of the hash
+        low, middle = n.bitwiseAND(63), F.shiftleft(n.bitwiseAND(63 << 6), 2)
+        return F.unhex(F.hex(F.lit(0xE48080) + low + middle + F.shiftleft(n.bitwiseAND(3 << 12), 4))).cast("string")
+
+    hashed = lines.select("id", hashes.alias("hashes"))
+    letters = F.transform("hashes", lambda n: F.substr(F.lit(_LETTERS), F.shiftrightunsigned(n, 28) + 1, F.lit(1)))
+    coded = hashed.select(
+        "id",
+        F.array_join(F.transform("hashes", character), "").alias("line"),
+        F.size("hashes").alias("length"),
+        F.array_join(letters, "").alias("counted"),
+    )
+    return coded.select("id", "line", "length", letter_counts(F.col("counted")).alias("letters"))
+
+
+def near_pieces(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Pairs of ``measured`` lines within ``max_edits`` edits or ``WORD_EDITS``."""
+    pairs = near_lines(lines, max_edits)
+    worded = stored(in_words(lines), "worded-lines")
+    for edits, (least, most) in WORD_EDITS.items():
+        pairs = pairs.union(near_lines(worded.where(F.col("length").between(least, most)), edits))
+    return pairs
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -116,28 +158,30 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, and ``n_lines_dropped``.
 
-    Lines with a word that are equal form a class, and so do those of at least
-    ``min_chars`` characters linked by steps of at most ``max_edits`` edits. The
-    first of a class, by document id and line, stays; the others go, also within
-    one document. Lines without a letter or digit, such as rules, stay. Rows
-    with the same id and text share their outcome. Every row stays, with an
-    empty text if all its lines went; a null text stays null. An earlier
-    ``n_lines_dropped`` is replaced.
+    Pieces of lines that are equal form a class, and so do those of at least
+    ``min_chars`` characters linked by steps of few edits (see ``near_pieces``).
+    The first of a class, by document id and place, stays; the others go, also
+    within one document, and with them lines of which no word is left. Lines
+    without a letter or digit, such as rules, stay. Rows with the same id and
+    text share their outcome. Every row stays, with an empty text if all its
+    lines went; a null text stays null. An earlier ``n_lines_dropped`` is replaced.
     """
     docs = docs.drop("n_lines_dropped")
     hashed = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
-    lines = (
+    cut = (
         hashed.select("_id", "_hash", F.posexplode(F.split("_text", "\n", -1)).alias("_no", "_line"))
-        .where(F.col("_line").rlike(_WORD))
-        .withColumn("_digest", F.unhex(F.md5("_line")))
+        .select("_id", "_hash", "_no", F.posexplode(pieces(F.col("_line"), min_chars)).alias("_part", "_piece"))
+        .where(F.col("_piece").rlike(_WORD))
+        .withColumn("_piece", F.rtrim("_piece"))
+        .withColumn("_digest", F.unhex(F.md5("_piece")))
     )
-    at = F.struct("_id", "_hash", "_no")
-    distinct = lines.groupBy("_digest").agg(
-        F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_line").alias("line")
+    at = F.struct("_id", "_hash", "_no", "_part")
+    distinct = cut.groupBy("_digest").agg(
+        F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_piece").alias("line")
     )
     unique = stored(measured(distinct).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
     long = unique.where(F.col("length") >= max(min_chars, max_edits + 1))
-    groups = connected_components(near_lines(long, max_edits)).withColumnRenamed("node", "id")
+    groups = connected_components(near_pieces(long, max_edits)).withColumnRenamed("node", "id")
     firsts = groups.join(unique, "id").groupBy("component").agg(F.min("first").alias("group_first"))
     grouped = groups.join(firsts, "component").select("id", "group_first")
     repeated = (
@@ -146,20 +190,32 @@ def drop_repeated_lines(
         .select("_digest", F.coalesce("group_first", "first").alias("stays"))
     )
     dropped = (
-        lines.select("_digest", at.alias("at"))
+        cut.select("_digest", at.alias("at"))
         .join(repeated, "_digest")
         .where("at <> stays")
-        .groupBy(F.col("at._id").alias("_id"), F.col("at._hash").alias("_hash"))
-        .agg(F.collect_set("at._no").alias("_gone"))
+        .groupBy(F.col("at._id").alias("_id"), F.col("at._hash").alias("_hash"), F.col("at._no").alias("_no"))
+        .agg(F.collect_set("at._part").alias("_parts"))
+        .groupBy("_id", "_hash")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_no", "_parts"))).alias("_gone"))
     )
     rows = docs.withColumns({"_row_id": F.col(id_col), "_row_hash": F.xxhash64(text_col)})
     same = F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_hash") == F.col("_hash"))
-    kept = F.filter(F.split(text_col, "\n", -1), lambda line, no: ~F.array_contains("_gone", no))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = rows.join(dropped, same, "left").withColumns(
-        {text_col: text, "n_lines_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long")}
-    )
-    return joined.select(*docs.columns, "n_lines_dropped")
+
+    def rest(line: Column, no: Column) -> Column:
+        """The line as it stays, or no line."""
+        left = F.filter(pieces(line, min_chars), lambda _, part: ~F.array_contains(F.col("_gone")[no], part))
+        shortened = F.filter(F.array(F.rtrim(F.array_join(left, ""))), lambda text: text.rlike(_WORD))
+        return F.when(F.col("_gone")[no].isNull(), F.array(line)).otherwise(shortened)
+
+    all_lines = F.split(text_col, "\n", -1)
+    kept = F.when(F.col("_gone").isNotNull(), F.flatten(F.transform(all_lines, rest)))
+    joined = rows.join(dropped, same, "left").withColumn("_kept", kept)
+    return joined.withColumns(
+        {
+            text_col: F.coalesce(F.array_join("_kept", "\n"), F.col(text_col)),
+            "n_lines_dropped": F.coalesce(F.array_size(all_lines) - F.array_size("_kept"), F.lit(0)).cast("long"),
+        }
+    ).select(*docs.columns, "n_lines_dropped")
 
 
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,3 +131,18 @@ def test_repeated_lines_go_but_the_first(spark):
     }
     assert drop_repeated_lines(docs).count() == len(rows)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_within_longer_lines_go(spark):
+    passage = [
+        "The old mill by the river has ground the corn of four villages since it was built.",
+        "Its wheel turned day and night in autumn, when carts stood in a long row at the gate.",
+        "Yes.",
+        "Nobody remembers today who carved the two lions over the door of the miller's house.",
+    ]
+    changed = passage[3].replace("remembers", "knows")
+    own = "These words of a guide book stand in no other text, so they have to stay where they are."
+    last = "This is how the chapter ends, and it is not told anywhere else what became of the mill."
+    rows = [(1, " ".join(passage), "a"), (2, f"{own} {' '.join([*passage[:3], changed])} {last}\n\nend", "b")]
+    got = {r.doc_id: (r.text, r.n_lines_dropped) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (" ".join(passage), 0), 2: (f"{own} {last}\n\nend", 0)}
