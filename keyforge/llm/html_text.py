@@ -3,9 +3,10 @@
 A page is read as a stream of parser events and cut into blocks, the lines of
 its layout. A block's text-to-tag ratio, smoothed over its neighbours with a
 Gaussian, tells running text from link lists and controls; a threshold splits
-the blocks into two clusters. The element around the text cluster is the main
-region, and every block in it that isn't boilerplate by its markup is kept,
-short ones too.
+the blocks into two clusters. The main region is the article that holds the text
+cluster or, on pages that mark none, the element around the whole cluster and
+the paragraphs and headings next to it. Every block in it that isn't boilerplate
+by its markup is kept, short ones too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keyforge.llm.common import per_chunk, read_table
 
 SMOOTHING = 1.0  # standard deviation, in blocks
-REGION_SHARE = 0.9  # of the clustered text that the main region holds at least
+ARTICLE_SHARE = 0.9  # of the clustered text that a marked article holds at least, to be the main region
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
@@ -119,6 +120,21 @@ def _text_cluster(blocks: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
+def _region_around(page: _Page, path: tuple[int, ...]) -> int:
+    """The last element of ``path``, widened while a paragraph or heading is next to it."""
+    around = [a for _, _, a in page.blocks]
+    while True:
+        held = [i for i, a in enumerate(around) if path[-1] in a]
+        if len(held) == 1 and around[held[0]] == path and len(path) > 1:  # a single block of text
+            path = path[:-1]
+            continue
+        beside = [around[i] for i in (held[0] - 1, held[-1] + 1) if 0 <= i < len(around)]
+        texts = [a for a in beside if page.names[a[-1]] in _CLOSED_BY_BLOCK]
+        if not texts:
+            return path[-1]
+        path = tuple(e for e in path if all(e in a for a in texts))
+
+
 def main_text(html: str) -> str:
     """The main text, one line for each block; empty if there is none."""
     page = _Page()
@@ -134,9 +150,12 @@ def main_text(html: str) -> str:
             total += len(text)
             for element in around:
                 inside[element] = inside.get(element, 0) + len(text)
-    region = max(e for e, n in inside.items() if n >= REGION_SHARE * total)  # the innermost opens last
-    path = next(around[: around.index(region) + 1] for _, _, around in page.blocks if region in around)
-    region = next((e for e in reversed(path) if page.names[e] in _ARTICLE), region)
+    articles = [e for e, n in inside.items() if page.names[e] in _ARTICLE and n >= ARTICLE_SHARE * total]
+    if articles:
+        region = max(articles)  # the innermost opens last
+    else:
+        whole = max(e for e, n in inside.items() if n == total)
+        region = _region_around(page, next(a[: a.index(whole) + 1] for _, _, a in page.blocks if whole in a))
     return "\n".join(text for text, _, around in page.blocks if region in around)
 
 

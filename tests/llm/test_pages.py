@@ -12,6 +12,16 @@ def test_only_the_article_is_kept():
     assert main_text("") == main_text("<script>x</script>") == ""
 
 
+def test_pages_without_an_article_keep_all_paragraphs():
+    long = "A very long paragraph goes on and on. " * 60
+    links = "<ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>"
+    text = f"<h1>Title</h1><p>A short start.</p><p>{long}</p><p>A short end.</p>"
+    expected = ["Title", "A short start.", long.strip(), "A short end."]
+    assert main_text(f"<body><div>{links}</div><div>{text}</div><div>{links}</div></body>").split("\n") == expected
+    parts = f"<section><h2>Title</h2><p>A short start.</p></section><section><p>{long}</p></section><section><p>A short end.</p></section>"
+    assert main_text(f"<body><div>{links}</div><div>{parts}</div></body>").split("\n") == expected
+
+
 def test_pages_without_html_have_an_empty_text(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a", "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, ""), (2, "a")]
