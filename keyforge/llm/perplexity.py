@@ -2,8 +2,8 @@
 
 Simple counts reject very short and very repetitive texts. The others are read
 by an n-gram model over bytes: Spark counts the n-grams of all documents and
-estimates a modified Kneser-Ney model from them, which workers hold as sorted
-arrays of hashes. Each language has a band of usual perplexities, taken from its
+estimates a modified Kneser-Ney model from them, which workers hold whole, as
+sorted arrays. Each language has a band of usual perplexities, taken from its
 own documents; texts below or above it are rejected.
 """
 
@@ -25,7 +25,6 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 3.0  # spreads between a language's middle half and the band's ends
 SHORT_WORDS = 50  # at this length the band is sqrt(2) times as wide as for a long text
 LEAST_SPREAD = 0.2  # in nats a word; copies can make half of a language's texts alike
-_SLOT_BITS = 24  # the model holds at most as many values as there are slots
 _COUNTED_AT_ONCE = 2_000_000
 _SPACE = b" \t\n\r\x0b\x0c"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -42,10 +41,9 @@ def _grams(text: bytes, order: int) -> np.ndarray:
     return keys
 
 
-def _slots(kind: int, grams: np.ndarray) -> np.ndarray:
-    """Hashes of n-grams; kinds keep orders, and values of one order, apart."""
-    mixed = (grams.astype(np.uint64) << np.uint64(4) | np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - _SLOT_BITS)).astype(np.uint32)
+def _keys(kind: int, grams: np.ndarray) -> np.ndarray:
+    """N-grams as numbers of their own; kinds keep orders, and values of one order, apart."""
+    return grams.astype(np.int64) << 4 | kind
 
 
 def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -116,23 +114,20 @@ def estimate(counts: DataFrame) -> DataFrame:
 
 @dataclass
 class NgramModel:
-    """Values by hash, the hashes sorted."""
+    """The value of every n-gram by its key, the keys sorted."""
 
-    slots: np.ndarray
+    keys: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def from_rows(cls, kinds: np.ndarray, grams: np.ndarray, values: np.ndarray) -> NgramModel:
-        """Of values that share a slot, one stays; there are never more than slots."""
-        slots = np.concatenate([_slots(k, grams[kinds == k]) for k in np.unique(kinds)] or [np.zeros(0, np.uint32)])
-        ordered = np.concatenate([values[kinds == k] for k in np.unique(kinds)] or [values])
-        slots, first = np.unique(slots, return_index=True)
-        return cls(slots, ordered[first].astype(np.float32))
+    def from_rows(cls, keys: np.ndarray, values: np.ndarray) -> NgramModel:
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
 
     def _find(self, kind: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wanted = _slots(kind, grams)
-        at = np.minimum(np.searchsorted(self.slots, wanted), len(self.slots) - 1)
-        return self.slots[at] == wanted, self.values[at]
+        wanted = _keys(kind, grams)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return self.keys[at] == wanted, self.values[at]
 
     def log_perplexity(self, text: bytes) -> float | None:
         """Mean surprise in nats a word; none without words or ``ORDER`` bytes.
@@ -140,7 +135,7 @@ class NgramModel:
         Symbols and punctuation add surprise, but aren't words.
         """
         left, total, n = _grams(text, ORDER), 0.0, len(words_of(text))
-        if not n or not len(left) or not len(self.slots):
+        if not n or not len(left) or not len(self.keys):
             return None
         for order in range(ORDER, 0, -1):
             seen, value = self._find(order, left)
@@ -157,11 +152,9 @@ class NgramModel:
 def fit_ngrams(docs: DataFrame, text_col: str = "text") -> NgramModel:
     """The model of all of ``docs``."""
     rows = estimate(stored(count_ngrams(docs, text_col), "ngram-counts"))
-    # Rows that share a slot are dropped before they reach the driver.
-    slot = F.shiftrightunsigned(F.xxhash64("kind", "gram"), 64 - _SLOT_BITS)
-    kept = rows.groupBy(slot.alias("slot")).agg(F.min(F.struct("kind", "gram", "value")).alias("row")).select("row.*")
-    table = kept.toArrow()
-    return NgramModel.from_rows(*(table.column(c).to_numpy() for c in ("kind", "gram", "value")))
+    key = F.shiftleft("gram", 4).bitwiseOR(F.col("kind").cast("long"))  # as _keys
+    table = rows.select(key.alias("key"), F.col("value").cast("float")).toArrow()
+    return NgramModel.from_rows(*(table.column(c).to_numpy() for c in ("key", "value")))
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -198,7 +191,7 @@ def judge_quality(docs: DataFrame, model: NgramModel, text_col: str = "text", la
     A null text counts as empty and fails for its few words. Documents without a
     language share one band. Earlier columns with the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2**24 slots of 8 bytes
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 12 bytes for each n-gram
     new = [*_COUNTS, "log_perplexity", "base_failed", "kept"]
     kept = [c for c in docs.columns if c not in (text_col, *new)]
     schema = StructType([*docs.select(*kept).schema, *(StructField(c, LongType()) for c in _COUNTS)]).add("log_perplexity", "double")

@@ -1,6 +1,6 @@
 import numpy as np
 
-from keyforge.llm import toxicity
+from keyforge.llm import perplexity, toxicity
 from keyforge.llm.decontaminate import decontaminate, find_passages
 
 # Made-up texts: "grumbl" stands for abuse.
@@ -65,3 +65,14 @@ def test_benchmark_passages_are_found_and_removed(spark):
     assert sorted(r.doc_id for r in decontaminate(plain, benchmark).collect()) == [3, 4]
     cut = {r.doc_id: r.text for r in decontaminate(plain, benchmark, remove="spans").collect()}
     assert cut[1] == "Before, ! after" and cut[2] == "a  here" and cut[4] is None
+
+
+def test_the_language_model_keeps_every_ngram_apart(spark):
+    rng = np.random.default_rng(7)
+    texts = ["".join(map(chr, rng.integers(33, 127, 20_000))) for _ in range(20)]  # random characters
+    counts = perplexity.count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = perplexity.estimate(perplexity.stored(counts, "ngram-counts")).where("kind = 4").toPandas()
+    model = perplexity.fit_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    seen, values = model._find(4, rows["gram"].to_numpy())
+    assert seen.all() and np.allclose(values, rows["value"], atol=1e-4)
+    assert not model._find(4, np.arange(1 << 20) + (200 << 24))[0].any()  # no text has the byte 200
