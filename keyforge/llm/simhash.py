@@ -10,7 +10,7 @@ three bits have a segment from which every chain of k segments differs in at
 most ``3k/8`` bits: none in the first two, at most one in the first five. So at
 least two of the third to fifth segments agree too, and an equi-join on four
 agreeing segments (32 bits) finds every such pair. Only those candidates reach
-the remaining chain budgets and the full bit count.
+the full bit count.
 """
 
 from __future__ import annotations
