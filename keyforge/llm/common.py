@@ -36,9 +36,14 @@ def utf8(text: Column | str) -> Column:
 _WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
 
 
+def word_bytes(text: bytes) -> bytes:
+    """A UTF-8 text in lower case with a space for every ASCII character that is no letter or digit."""
+    return text.translate(_WORD_BYTES)
+
+
 def words_of(text: bytes) -> list[bytes]:
     """The lower-cased words of a UTF-8 text without ASCII punctuation."""
-    return text.translate(_WORD_BYTES).split()
+    return word_bytes(text).split()
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
