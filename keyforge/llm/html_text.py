@@ -12,6 +12,7 @@ by its markup is kept, short ones too.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -33,43 +34,84 @@ _LEFT_OUT = {
     "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
-_LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav"
-    r"|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Class names and ids of boilerplate, and words that occur with them in a compound such as "site-footer-2".
+_LEFT_OUT_NAMES = set(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
+    " footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related"
+    " share sharing sidebar social sponsor sponsored sponsors subscribe toolbar widget".split()
+)
+_BESIDE_NAMES = set(
+    "area bar block bottom box buttons container form global inner left links list main page posts primary right secondary"
+    " section signup site slot top unit wrapper".split()
 )
 _LEFT_OUT_ROLES = {"banner", "complementary", "contentinfo", "form", "navigation", "search", "alert", "dialog"}
 _ARTICLE = {"article", "main"}
 _CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that end where the next of their kind begins, and the element around them in which that holds.
+_KINDS = {
+    ("li",): ("ul", "ol", "menu"),
+    ("dt", "dd"): ("dl",),
+    ("td", "th"): ("tr", "table"),
+    ("tr",): ("tbody", "thead", "tfoot", "table"),
+    ("tbody", "thead", "tfoot"): ("table",),
+}
+_ENDS_BEFORE = {tag: (kind, around) for kind, around in _KINDS.items() for tag in kind}
+
+
+def _named_boilerplate(names: str) -> bool:
+    """Whether one of the class names, as a whole, stands for boilerplate."""
+    for name in names.lower().split():
+        parts = [part for part in re.split("[-_]+", name) if part and not part.isdigit()]
+        if not _LEFT_OUT_NAMES.isdisjoint(parts) and _LEFT_OUT_NAMES.union(_BESIDE_NAMES).issuperset(parts):
+            return True
+    return False
 
 
 class _Page(HTMLParser):
-    """Collects ``blocks``: text, tags inside, and the elements around it."""
+    """Collects ``blocks``: text, tags inside, and the element around it.
+
+    Elements are numbered as they open, so those inside element ``e`` are the
+    numbers from ``e`` up to ``ends[e]``. Every step takes constant time on
+    average, however deep elements nest.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self.names = ["page"]
-        self._open: list[tuple[str, int, bool]] = [("page", 0, False)]  # tag, number, left out
+        self.blocks: list[tuple[str, int, int]] = []
+        self.tags, self.parents, self.ends = [""], [0], [0]
+        self.named: list[int] = []  # blocks that are boilerplate by their name
+        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, left out
+        self._places = defaultdict(list, {"": [0], None: [0]})  # of open elements by tag; None: of all that aren't inline
         self._text: list[str] = []
         self._tags = 0
 
+    def close(self) -> None:
+        super().close()
+        self.end_block()
+        self._end_from(0)
+
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            around = tuple(number for tag, number, _ in self._open if tag not in _INLINE)
-            self.blocks.append((text, self._tags, around))
+            self.blocks.append((text, self._tags, self._open[self._last(None)][1]))
         self._text, self._tags = [], 0
 
-    def _is_left_out(self, tag: str, attrs: list) -> bool:
-        if tag in _LEFT_OUT or tag == "header" and not any(t in _ARTICLE for t, _, _ in self._open):
-            return True
-        values = {k: v or "" for k, v in attrs}
-        if values.get("role", "").lower() in _LEFT_OUT_ROLES or "hidden" in values or values.get("aria-hidden") == "true":
+    def _last(self, *tags: str | None) -> int:
+        """The place of the innermost open element with one of the tags, or -1."""
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=-1)
+
+    def _end_from(self, place: int) -> None:
+        while len(self._open) > place:
+            tag, number, _ = self._open.pop()
+            self.ends[number] = len(self.tags)
+            self._places[tag].pop()
+            if tag not in _INLINE:
+                self._places[None].pop()
+
+    def _is_left_out(self, tag: str, values: dict) -> bool:
+        if tag in _LEFT_OUT or tag == "header" and self._last(*_ARTICLE) < 0:
             return True
-        named = f"{values.get('class', '')} {values.get('id', '')}"
-        return tag not in ("html", "body", *_ARTICLE) and bool(_LEFT_OUT_NAMES.search(named))
+        return values.get("role", "").lower() in _LEFT_OUT_ROLES or "hidden" in values or values.get("aria-hidden") == "true"
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._tags += 1
@@ -79,60 +121,92 @@ class _Page(HTMLParser):
             return
         if tag not in _INLINE:
             self.end_block()
-            for at in range(len(self._open) - 1, 0, -1):  # a block ends an open paragraph, and what is inline in it
-                if self._open[at][0] in _CLOSED_BY_BLOCK:
-                    del self._open[at:]
-                    break
-                if self._open[at][0] not in _INLINE:
-                    break
-        self.names.append(tag)
-        self._open.append((tag, len(self.names) - 1, self._open[-1][2] or self._is_left_out(tag, attrs)))
+            if self._open[block := self._last(None)][0] in _CLOSED_BY_BLOCK:
+                self._end_from(block)  # a block ends an open paragraph, and what is inline in it
+            if tag in _ENDS_BEFORE:
+                kind, around = _ENDS_BEFORE[tag]
+                if (before := self._last(*kind)) > self._last(*around):
+                    self._end_from(before)
+        values = {k: v or "" for k, v in attrs}
+        left_out = self._open[-1][2] or self._is_left_out(tag, values)
+        number = len(self.tags)
+        if tag not in ("html", "body", *_ARTICLE) and _named_boilerplate(f"{values.get('class', '')} {values.get('id', '')}"):
+            left_out = left_out or tag in _INLINE
+            self.named.append(number)
+        self.parents.append(self._open[self._last(None)][1])
+        self.tags.append("" if left_out else tag)
+        self.ends.append(0)
+        self._places[tag].append(len(self._open))
+        if tag not in _INLINE:
+            self._places[None].append(len(self._open))
+        self._open.append((tag, number, left_out))
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at][0] == tag:
-                if tag not in _INLINE:
-                    self.end_block()
-                del self._open[at:]
-                return
-            if tag in _INLINE and self._open[at][0] not in _INLINE:
-                return  # an inline end tag closes nothing beyond its block
+        place = self._last(tag)
+        if place < 0 or tag in _INLINE and place < self._last(None):
+            return  # an inline end tag closes nothing beyond its block
+        if tag not in _INLINE:
+            self.end_block()
+        self._end_from(place)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._text.append(data)
 
+    def holds(self, element: int, other: int) -> bool:
+        return element <= other < self.ends[element]
 
-def _text_cluster(blocks: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+    def text_blocks(self) -> list[tuple[str, int, int]]:
+        """The blocks outside boilerplate. An element around all articles of the
+        page is none, whatever its name."""
+        articles = [number for number, tag in enumerate(self.tags) if tag in _ARTICLE]
+        left_out = set()
+        for element in self.named:
+            if not (articles and self.holds(element, articles[0]) and self.holds(element, articles[-1])):
+                left_out.add(element)
+        inside = [False] * len(self.tags)
+        for element, parent in enumerate(self.parents):
+            inside[element] = inside[parent] or element in left_out
+        return [block for block in self.blocks if not inside[block[2]]]
+
+
+def _text_cluster(blocks: list[tuple[str, int, int]]) -> np.ndarray:
     """Which blocks are running text, by their smoothed text-to-tag ratios."""
     ratios = np.array([len(text) / (tags + 1) for text, tags, _ in blocks])
     reach = int(3 * SMOOTHING)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     ones = np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
-    smooth = np.convolve(ratios, kernel)[reach:-reach] / ones
+    smooth = np.round(np.convolve(ratios, kernel)[reach:-reach] / ones, 6)
     threshold = smooth.mean()
     for _ in range(20):  # two means: the threshold halfway between the clusters
-        above = smooth >= threshold
+        above = smooth >= threshold - 1e-6
         if above.all() or not above.any():
             break
         threshold = (smooth[above].mean() + smooth[~above].mean()) / 2
-    return smooth >= min(threshold, smooth.max())
-
-
-def _region_around(page: _Page, path: tuple[int, ...]) -> int:
-    """The last element of ``path``, widened while a paragraph or heading is next to it."""
-    around = [a for _, _, a in page.blocks]
-    while True:
-        held = [i for i, a in enumerate(around) if path[-1] in a]
-        if len(held) == 1 and around[held[0]] == path and len(path) > 1:  # a single block of text
-            path = path[:-1]
+    return smooth >= min(threshold, smooth.max()) - 1e-6
+
+
+def _region_around(page: _Page, around: list[int], element: int) -> int:
+    """``element``, widened while a paragraph or heading is next to it.
+    ``around`` has the element of each block, in page order."""
+    first, after = [len(around)] * len(page.tags), [0] * len(page.tags)  # blocks inside each element
+    for at, e in enumerate(around):
+        first[e], after[e] = min(first[e], at), at + 1
+    for e in range(len(page.tags) - 1, 0, -1):
+        parent = page.parents[e]
+        first[parent], after[parent] = min(first[parent], first[e]), max(after[parent], after[e])
+    while element:
+        if after[element] - first[element] == 1 and around[first[element]] == element:  # a single block of text
+            element = page.parents[element]
             continue
-        beside = [around[i] for i in (held[0] - 1, held[-1] + 1) if 0 <= i < len(around)]
-        texts = [a for a in beside if page.names[a[-1]] in _CLOSED_BY_BLOCK]
+        beside = [around[at] for at in (first[element] - 1, after[element]) if 0 <= at < len(around)]
+        texts = [e for e in beside if page.tags[e] in _CLOSED_BY_BLOCK]
         if not texts:
-            return path[-1]
-        path = tuple(e for e in path if all(e in a for a in texts))
+            break
+        while not all(page.holds(element, e) for e in texts):
+            element = page.parents[element]
+    return element
 
 
 def main_text(html: str) -> str:
@@ -140,23 +214,21 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    page.end_block()
-    if not page.blocks:
+    blocks = page.text_blocks()
+    if not blocks:
         return ""
-    inside: dict[int, int] = {}  # clustered characters in each element
-    total = 0
-    for (text, _, around), is_text in zip(page.blocks, _text_cluster(page.blocks)):
-        if is_text:
-            total += len(text)
-            for element in around:
-                inside[element] = inside.get(element, 0) + len(text)
-    articles = [e for e, n in inside.items() if page.names[e] in _ARTICLE and n >= ARTICLE_SHARE * total]
+    inside = [0] * len(page.tags)  # clustered characters in each element
+    for (text, _, element), is_text in zip(blocks, _text_cluster(blocks)):
+        inside[element] += len(text) * bool(is_text)
+    for element in range(len(inside) - 1, 0, -1):
+        inside[page.parents[element]] += inside[element]
+    articles = [e for e, n in enumerate(inside) if page.tags[e] in _ARTICLE and n >= ARTICLE_SHARE * inside[0]]
     if articles:
         region = max(articles)  # the innermost opens last
     else:
-        whole = max(e for e, n in inside.items() if n == total)
-        region = _region_around(page, next(a[: a.index(whole) + 1] for _, _, a in page.blocks if whole in a))
-    return "\n".join(text for text, _, around in page.blocks if region in around)
+        whole = max(e for e, n in enumerate(inside) if n == inside[0])
+        region = _region_around(page, [e for _, _, e in blocks], whole)
+    return "\n".join(text for text, _, element in blocks if page.holds(region, element))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

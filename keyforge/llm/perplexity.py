@@ -208,7 +208,7 @@ def judge_quality(docs: DataFrame, model: NgramModel, text_col: str = "text", la
     middle = F.percentile_approx("log_perplexity", [0.25, 0.75], 1000)
     bands = judged.where("NOT base_failed").groupBy(F.col(lang_col).alias("_lang")).agg(middle.alias("_middle"))
     low, high = F.col("_middle")[0], F.col("_middle")[1]
-    width = BAND_WIDTH * F.greatest(high - low, F.lit(LEAST_SPREAD)) * F.sqrt(1 + SHORT_WORDS / F.col("n_words"))
+    width = BAND_WIDTH * F.greatest(high - low, F.lit(LEAST_SPREAD)) * F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     usual = F.col("log_perplexity").between(low - width, high + width)
     return (
         judged.join(bands, F.col(lang_col).eqNullSafe(F.col("_lang")), "left")

@@ -256,10 +256,18 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def fit_on_labels(spark: SparkSession, tables_dir: str) -> ToxicityModel:
-    """A model from the labelled ``documents`` that aren't held out."""
+    """A model from the labelled ``documents`` that aren't held out.
+
+    Documents are picked by a hash of their ids, as many of each class as can be
+    used and some to spare for texts that can't, before any text is read.
+    """
     labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return fit_toxicity(docs.join(labels, "doc_id"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    wanted = F.lit(False)
+    for row in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect():
+        wanted |= (F.col("toxic") == row["toxic"]) & (share * row["count"] < 1.5 * MAX_TRAINING_DOCUMENTS)
+    picked = F.broadcast(labels.where(wanted))  # of constant size
+    return fit_toxicity(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(picked, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 from keyforge.llm.html_text import extract_main_text, main_text
 from keyforge.llm.url_rules import PAGE_RULES, judge_urls
 
@@ -22,6 +24,30 @@ def test_pages_without_an_article_keep_all_paragraphs():
     assert main_text(f"<body><div>{links}</div><div>{parts}</div></body>").split("\n") == expected
 
 
+def test_names_that_only_contain_a_boilerplate_word_stay():
+    article = "<article><h1 class='banner-title'>Title</h1><p class='related-work'>Related work.</p><p>More text.</p></article>"
+    for wrapper in ("no-sidebar", "has-sidebar", "widget"):
+        assert main_text(f"<div class='{wrapper}'>{article}</div>") == "Title\nRelated work.\nMore text."
+    beside = "<div class='site-footer'>f</div><div id='ad-12'>a</div><div class='box comment-list'><article>A reader.</article></div>"
+    assert main_text(f"<div>{article}{beside}</div>") == "Title\nRelated work.\nMore text."
+
+
+def test_items_and_cells_without_end_tags():
+    items = "<ul><li class=ad>Buy<li>One<ul><li>Inner</ul><li>Two</ul>"
+    table = "<table><tr><td class=ad>Buy<td>A<table><tr><td>B</table><tr><th>C</table>"
+    terms = "<dl><dt class=ad>Buy<dd>D<dt>E</dl>"
+    expected = ["Start", "One", "Inner", "Two", "A", "B", "C", "D", "E"]
+    assert main_text(f"<article><p>Start{items}{table}{terms}</article>").split("\n") == expected
+
+
+def test_deep_pages_take_linear_time():
+    n = 40_000
+    for part in ("<li>x", "<div>x", "<div>x</b></i></p>", "<b>x", "<table><td>x"):
+        start = time.perf_counter()
+        assert main_text(part * n).count("x") == n
+        assert time.perf_counter() - start < 10
+
+
 def test_pages_without_html_have_an_empty_text(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a", "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, ""), (2, "a")]
