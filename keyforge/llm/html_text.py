@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keyforge.llm.common import per_chunk, read_table
 
 SMOOTHING = 1.0  # standard deviation, in blocks
+APART = 2  # times the other cluster's ratio that running text has at least; else all blocks are text
 ARTICLE_SHARE = 0.9  # of the clustered text that a marked article holds at least, to be the main region
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -183,7 +184,10 @@ def _text_cluster(blocks: list[tuple[str, int, int]]) -> np.ndarray:
         above = smooth >= threshold - 1e-6
         if above.all() or not above.any():
             break
-        threshold = (smooth[above].mean() + smooth[~above].mean()) / 2
+        means = smooth[above].mean(), smooth[~above].mean()
+        if means[0] < APART * means[1]:
+            return np.full(len(smooth), True)
+        threshold = sum(means) / 2
     return smooth >= min(threshold, smooth.max()) - 1e-6
 
 
