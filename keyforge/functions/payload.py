@@ -6,6 +6,11 @@ text, with optional JSON white space around it, is one JSON object holding both
 members (names match exactly; a repeated member counts by its last occurrence,
 which needs ``spark.sql.variant.allowDuplicateKeys``). The key and value are the
 members' JSON texts: strings keep their quotes and JSON null is the text null.
+
+VARIANT holds plain integers exactly, but not every long integer, fraction or
+exponent. Payloads with such numbers in the key or value are parsed again with
+each number as a string between marks; marks and quotes go from what is written
+out.
 """
 
 from __future__ import annotations
@@ -38,26 +43,37 @@ def _member(variant: Column, name: str) -> Column:
     return F.call_function("try_variant_get", variant, F.lit(member_path(name)), F.lit("variant"))
 
 
-def scalar_json(member: Column, text: Column) -> Column:
-    """JSON text of a VARIANT scalar, given ``text = to_json(member)``.
+# A number with a fraction, an exponent or more than 18 digits, where a JSON value can stand.
+_INEXACT = r"[:,\[\s]-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)\s*+(?:[,}\]]|$)|[0-9]{19}"
+# From the last match on: everything up to the next number outside strings, and that number.
+_NEXT_NUMBER = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+(?:[,}\]]|$))"
+)
 
-    The VARIANT parser stores ``1000123.0`` as an exact decimal with its trailing
-    zeros removed, which would print as an integer; such values get ``.0`` back
-    so a number written with a fraction never reads as an integer. Integers
-    beyond 18 digits are decimals too and stay as they are.
-    """
-    is_decimal = F.startswith(F.call_function("schema_of_variant", member), F.lit("DECIMAL"))
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$") & is_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
+
+def number_mark(payload: Column) -> Column:
+    """What encloses the numbers of a payload that VARIANT can't hold exactly;
+    null for other payloads. No text contains its own digest."""
+    return F.when(payload.rlike(_INEXACT), F.concat(F.lit("m"), F.md5(payload)))
 
 
-def _render_json(member: Column, text: Column, payload: Column, name: str) -> Column:
-    """As :func:`scalar_json`, but exact for integers of any length, and for
-    whole-valued fractions inside objects and arrays. Their text comes from the
-    payload itself; only those and other nested values parse it again."""
-    written = F.from_json(payload, T.StructType([T.StructField(name, T.StringType())]))[name]
-    long_integer = text.rlike(r"^-?[0-9.]+E[0-9]+$") & written.rlike("^-?[0-9]+$")
-    nested_fraction = text.rlike(r"^[{\[]") & written.rlike(r"[:,\[]-?[0-9]+\.0[,}\]]")
-    return F.when(nested_fraction | long_integer, written).otherwise(scalar_json(member, text))
+def with_marked_numbers(payload: Column, mark: Column) -> Column:
+    """The payload with each number as a string between marks, if there is a
+    mark. What wasn't valid JSON before still isn't."""
+    marked = F.regexp_replace(payload, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+    return F.when(mark.isNull(), payload).otherwise(marked)
+
+
+def without_marks(json_text: Column, mark: Column) -> Column:
+    """JSON text from a marked payload with its numbers as they were written. A
+    single number has one spelling for each value of up to 15 digits: without
+    closing zeros, and without an exponent where it is short."""
+    bare = F.replace(F.replace(json_text, F.concat(F.lit('"'), mark), F.lit("")), F.concat(mark, F.lit('"')), F.lit(""))
+    short = F.regexp_replace(bare, r"^(-?[0-9]+\.[0-9]+?)0+$", "$1")
+    exponent = bare.rlike(r"^-?[0-9.]{1,16}[eE]")
+    one = F.when(exponent, bare.cast("double").cast("string")).otherwise(short)
+    return F.when(mark.isNull(), json_text).when(bare.rlike("^[-0-9]"), one).otherwise(bare)
 
 
 def _fence(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
@@ -88,21 +104,26 @@ def parse_once(text: Column) -> Column:
     return F.explode(F.array(F.call_function("try_parse_json", text)))
 
 
+def parse_exactly(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """``df`` with the parsed payload in column ``out`` (null if it isn't JSON)
+    and its mark, for :func:`without_marks`, in ``<out>_mark``."""
+    marked = _fence(df, {f"{out}_mark": number_mark(F.col(text_col))})
+    return marked.withColumn(out, parse_once(with_marked_numbers(F.col(text_col), F.col(f"{out}_mark"))))
+
+
 def with_payload(
     df: DataFrame,
     text_col: str,
     key_field: str = "id",
     value_field: str = "name",
     render: str = "json",
-    keep_variant: bool = False,
 ) -> DataFrame:
     """Add ``kv_key``, ``kv_value`` and ``reason`` parsed from ``text_col``.
 
     ``reason`` is null for accepted payloads, else the first of ``REASONS`` that
     applies; ``kv_key`` and ``kv_value`` are null for rejected ones. With
     ``render="text"`` accepted strings lose their quotes (validity is still
-    decided on the JSON form). ``keep_variant`` keeps the parsed payload in
-    column ``_payload`` for further probing.
+    decided on the JSON form).
     """
     if render not in ("json", "text"):
         raise ValueError("render must be 'json' or 'text'")
@@ -112,23 +133,30 @@ def with_payload(
     v = F.col("_payload")
     members = _fence(parsed, {"_km": _member(v, key_field), "_vm": _member(v, value_field)})
     texts = _fence(members, {"_kt": F.to_json("_km"), "_vt": F.to_json("_vm")})
+    may_hold_numbers = F.col("_kt").rlike(r"^[-0-9\[{]") | F.col("_vt").rlike(r"^[-0-9\[{]")
+    texts = _fence(texts, {"_mark": F.when(may_hold_numbers, number_mark(text))})
+    mark = F.col("_mark")
+    exact = texts.withColumn("_exact", parse_once(F.when(mark.isNotNull(), with_marked_numbers(text, mark))))
+
+    def written(json_text: str, name: str) -> Column:
+        as_written = without_marks(F.to_json(_member(F.col("_exact"), name)), mark)
+        return F.when(mark.isNull(), F.col(json_text)).otherwise(as_written)
+
     reason = (
         F.when(text.isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("malformed_json"))
         .when(~text.rlike(_OBJECT_START), F.lit("not_object"))
         .when(F.col("_km").isNull() | F.col("_vm").isNull(), F.lit("missing_field"))
     )
-    key_json = _render_json(F.col("_km"), F.col("_kt"), text, key_field)
-    val_json = _render_json(F.col("_vm"), F.col("_vt"), text, value_field)
+    key_json, val_json = written("_kt", key_field), written("_vt", value_field)
     if render == "text":
         key_json, val_json = render_text(key_json), render_text(val_json)
-    out = texts.withColumn("reason", reason).withColumns(
+    return exact.withColumn("reason", reason).withColumns(
         {
             "kv_key": F.when(F.col("reason").isNull(), key_json),
             "kv_value": F.when(F.col("reason").isNull(), val_json),
         }
-    ).drop("_km", "_vm", "_kt", "_vt")
-    return out if keep_variant else out.drop("_payload")
+    ).drop("_km", "_vm", "_kt", "_vt", "_payload", "_mark", "_exact")
 
 
 def json_type(json_text: Column) -> Column:
@@ -145,37 +173,44 @@ def json_type(json_text: Column) -> Column:
     )
 
 
-def _digits(number: Column) -> Column:
-    """A number's text without white space, closing zeros of its fraction and a zero's sign."""
-    short = F.regexp_replace(F.regexp_replace(number, r"\s|(?<=\.[0-9]{0,400})0+\s*$", ""), r"\.$", "")
-    return F.regexp_replace(short, "^-0$", "0")
+def _number_value(number: Column) -> Column:
+    """Sign, digits and exponent of a JSON number; equal for equal values only."""
+    fraction = F.regexp_extract(number, r"\.([0-9]+)", 1)
+    written = F.regexp_replace(F.concat(F.regexp_extract(number, "^-?([0-9]+)", 1), fraction), "^0+", "")
+    digits = F.regexp_replace(written, "0+$", "")
+    power = F.coalesce(F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1).try_cast("decimal(38,0)"), F.lit(0))
+    power = power - F.length(fraction) + F.length(written) - F.length(digits)
+    sign = F.when(F.startswith(number, F.lit("-")), "-").otherwise("")
+    return F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits, F.lit("e"), power.cast("string")))
+
+
+def _one_spelling(json_text: Column) -> Column:
+    """JSON text with members in order and single escapes, numbers as written; null if invalid."""
+    mark = F.concat(F.lit("m"), F.md5(json_text))
+    parsed = F.call_function("try_parse_json", with_marked_numbers(json_text, mark))
+    bare = F.replace(F.to_json(parsed), F.concat(F.lit('"'), mark), F.lit(""))
+    return F.replace(bare, F.concat(mark, F.lit('"')), F.lit(""))
 
 
 def json_values_equal(a: Column, b: Column) -> Column:
     """True when two JSON texts denote the same JSON value.
 
     Equal texts are equal. Otherwise both must parse: strings compare exactly,
-    objects regardless of member order, numbers by value. A text that is not
-    valid JSON equals only itself. Null when either side is null.
+    objects regardless of member order, numbers by value at any length and
+    depth. A text that is not valid JSON equals only itself. Null when either
+    side is null.
     """
-    va = F.call_function("try_parse_json", a)
-    vb = F.call_function("try_parse_json", b)
-    both = va.isNotNull() & vb.isNotNull()
-    dbl_a = F.call_function("try_variant_get", va, F.lit("$"), F.lit("double"))
-    dbl_b = F.call_function("try_variant_get", vb, F.lit("$"), F.lit("double"))
-    # Written without an exponent, equal numbers have equal digits at any length.
-    num_equal = F.when(a.rlike("[eE]") | b.rlike("[eE]"), dbl_a == dbl_b).otherwise(_digits(a) == _digits(b))
-    numbers = (json_type(a) == "number") & (json_type(b) == "number")
     # Two JSON strings without escapes denote the same string only if their
     # texts are equal, which spares parsing the common case.
     plain_strings = a.startswith('"') & b.startswith('"') & ~a.contains("\\") & ~b.contains("\\")
+    sides = [_one_spelling(side) for side in (a, b)]
+    shapes = [F.regexp_replace(side, _NEXT_NUMBER, "$10") for side in sides]
+    numbers = [F.transform(F.regexp_extract_all(side, F.lit(_NEXT_NUMBER), F.lit(2)), _number_value) for side in sides]
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("boolean"))
         .when(a == b, F.lit(True))
         .when(plain_strings, F.lit(False))
-        .when(~both, F.lit(False))
-        .when(numbers, num_equal)
-        .otherwise(F.to_json(va) == F.to_json(vb))
+        .otherwise(F.coalesce((shapes[0] == shapes[1]) & (numbers[0] == numbers[1]), F.lit(False)))
     )
 
 

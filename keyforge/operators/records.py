@@ -35,7 +35,6 @@ def parse_records(
     value_field: str = "name",
     render: str = "json",
     keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp"),
-    keep_variant: bool = False,
     partitions: int | None = None,
 ) -> DataFrame:
     """Columns ``keep`` plus ``value_text``, ``kv_key``, ``kv_value`` and ``reason``.
@@ -45,7 +44,7 @@ def parse_records(
     """
     needed = records.select(*keep, "value")
     decoded = (needed.repartition(partitions) if partitions else needed).select(*keep, utf8_text("value").alias("value_text"))
-    return with_payload(decoded, "value_text", key_field, value_field, render, keep_variant)
+    return with_payload(decoded, "value_text", key_field, value_field, render)
 
 
 def accepted_records(

@@ -100,6 +100,16 @@ def test_json_values_equal(spark):
         ('{"id":1000123.0,"name":1}', "1000123.0"),
         ('{"id":{"v":2.0},"name":1}', '{"v":2.0}'),
         ('{"id":"x","id":7,"name":1}', "7"),
+        ('{"id":{"a":100000000.0},"name":1}', '{"a":100000000.0}'),
+        ('{"id":10000000000000000000.0,"name":1}', "10000000000000000000.0"),
+        ('{"id":0.1234567890123456789,"name":1.0}', "0.1234567890123456789"),
+        ('{"id":[123456789012345678901234567890123456789012345,1e3],"name":1}', "[123456789012345678901234567890123456789012345,1e3]"),
+        ('{"id":-2.50,"name":1}', "-2.5"),
+        ('{"id":{"b":" 1.0, 2.0] \\\\\\" 3.0 ","a": 4.0 },"name":1}', '{"a":4.0,"b":" 1.0, 2.0] \\\\\\" 3.0 "}'),
+        ('{"id":1.0,"name":1,2.0:3}', None),
+        ('{"id":1.0,"name":01.5}', None),
+        ('{"id":1.0,"name":[1.5 2.5]}', None),
+        ('{"id":1.0 "name":1}', None),
     ],
 )
 def test_numbers_keep_their_digits_and_fractions(spark, payload, key):
@@ -115,6 +125,13 @@ def test_numbers_keep_their_digits_and_fractions(spark, payload, key):
         ("1000", "1e3", True),
         ("2.50", "2.5", True),
         ("7.0", "7", True),
+        ("12345678901234567890", "1.2345678901234567891e19", False),
+        ("12345678901234567890", "1.234567890123456789e19", True),
+        ('{"a":1000,"b":[]}', '{"b":[],"a":1e3}', True),
+        ('{"a":[1,"2.0"]}', '{"a":[1.0,"2"]}', False),
+        ("-0", "0.0", True),
+        ("-5", "5", False),
+        ('"\\u0041"', '"A"', True),
     ],
 )
 def test_numbers_compare_by_value(spark, a, b, same):
