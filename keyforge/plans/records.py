@@ -38,8 +38,10 @@ def drop_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected records with their reason."""
-    return records.dead_letters(_table(spark, tables_dir, "record_log"))
+    """Rejected records with their reason, written to a table of their own."""
+    from keyforge.sinks.outbound import append_log
+
+    return _written(spark, "dead-letters", records.dead_letters(_table(spark, tables_dir, "record_log")), append_log)
 
 
 def dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +187,7 @@ def _written(spark: SparkSession, purpose: str, rows: DataFrame, writer) -> Data
 
     root = new_work_dir(spark, purpose)
     writer(rows, root, 0)
-    return read_batches(spark, root).select(*rows.columns)
+    return read_batches(spark, root, rows.schema)
 
 
 def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +234,8 @@ MARK = dt.datetime(2026, 3, 9, tzinfo=UTC)
 
 def kv_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set keys from accepted records in two batches (before and after
-    2026-03-09 UTC); write errors are logged and skipped; read the table back."""
+    2026-03-09 UTC); keys that can't be written are recorded and skipped; read
+    the table back."""
     from keyforge.settings import new_work_dir
     from keyforge.sinks.keyed_table import read_keyed_table, write_layer
 

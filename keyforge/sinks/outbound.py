@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def write_kafka(rows: DataFrame, options: dict[str, str]) -> None:
     out.write.format("kafka").options(**options).save()
 
 
+def kafka_writer(options: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """:func:`write_kafka` as the ``send`` of a streaming job."""
+    return lambda rows, batch_id: write_kafka(rows, options)
+
+
 def write_channels(rows: DataFrame, root: str, batch_id: int) -> str:
     """One folder per channel value (``channel=<name>``) in the batch's attempt
     folder; a replayed batch supersedes its earlier attempt."""

@@ -13,7 +13,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -28,9 +27,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return path
 
 
-def committed_attempts(spark: SparkSession, root: str, after: int = -1) -> list[str]:
+def committed_attempts(spark: SparkSession, root: str, after: int = -1, before: int | None = None) -> list[str]:
     """Folder of the newest finished attempt of every batch under ``root``
-    with a batch id greater than ``after``.
+    with a batch id greater than ``after`` and less than ``before``.
 
     Lists folder names only (one entry per batch and attempt); the data files
     are listed by Spark's reader.
@@ -46,7 +45,8 @@ def committed_attempts(spark: SparkSession, root: str, after: int = -1) -> list[
         name = batch.getPath().getName()
         if not (batch.isDirectory() and name.startswith("batch_id=")):
             continue
-        if int(name.split("=", 1)[1]) <= after:
+        number = int(name.split("=", 1)[1])
+        if number <= after or before is not None and number >= before:
             continue
         done = [
             a.getPath()
@@ -60,15 +60,20 @@ def committed_attempts(spark: SparkSession, root: str, after: int = -1) -> list[
     return sorted(chosen)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None, after: int = -1) -> DataFrame:
-    """The finished batches under ``root`` (batch ids above ``after``) with a
-    ``batch_id`` column when the schema asks for it (an empty frame if none)."""
-    paths = committed_attempts(spark, root, after)
+def read_batches(
+    spark: SparkSession, root: str, schema: T.StructType | str | None = None, after: int = -1, before: int | None = None
+) -> DataFrame:
+    """The finished batches under ``root`` (batch ids above ``after`` and below
+    ``before``) with a ``batch_id`` column when the schema asks for it (an empty
+    frame if none). Folder names are read as the schema's types: ``007`` stays text."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    paths = committed_attempts(spark, root, after, before)
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no finished batch under {root}")
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
+    reader = spark.read.option("basePath", root.rstrip("/"))
     if schema is None:
-        return df.drop("attempt")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return reader.parquet(*paths).drop("attempt")
+    return reader.schema(schema).parquet(*paths).select(*schema.fieldNames())

@@ -7,10 +7,12 @@ import pytest
 
 from keyforge.operators.keyed import latest_by_key
 from keyforge.operators.records import accepted_records
+from keyforge.plans import kafka, streams
+from keyforge.sinks import outbound
 from keyforge.sinks.keyed_table import read_keyed_table
 from keyforge.sinks.tables import read_batches, write_batch
 from keyforge.sources.records import RECORD_SCHEMA, Subscription, read_archived_records, read_archived_stream
-from keyforge.streaming import stateful
+from keyforge.streaming import jobs, stateful
 from keyforge.streaming.keyed_ingest import KeyedIngest, read_dead_letters, start_keyed_ingest
 from keyforge.streaming.micro_batch import run_until_done, start_micro_batches
 
@@ -150,16 +152,99 @@ def test_failed_batch_is_replayed_once(spark, scratch):
     assert got == sorted((r[2], r[4]) for r in BATCH0 + BATCH1)
 
 
-def test_stream_dedup_drops_copies(spark, scratch):
-    inp = os.path.join(scratch, "in")
+def moved(record, days):
+    """The record with another time."""
+    return tuple(v - dt.timedelta(days=days) if isinstance(v, dt.datetime) else v for v in record)
+
+
+def test_stream_dedup_keeps_late_records_and_drops_their_copies(spark, scratch):
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    late = [moved(rec("a", 900 + n, 5, "k9", "late"), 3) for n in range(2)]
     deliver(spark, inp, BATCH0, "b0")
-    deliver(spark, inp, BATCH0[:2] + BATCH1, "b1")
-    out = os.path.join(scratch, "out")
-    s = stateful.dedup_stream(stream_of(spark, inp), "10 minutes")
-    q = s.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "_ck")
-    run_until_done(q.trigger(availableNow=True).start())
-    got = sorted((r.topic, r.offset) for r in spark.read.parquet(out).collect())
-    assert got == sorted((r[2], r[4]) for r in BATCH0 + BATCH1)
+    deliver(spark, inp, BATCH0[:2] + BATCH1 + late[:1] * 2, "b1")
+    jobs.drop_redeliveries(stream_of(spark, inp), out)
+    deliver(spark, inp, late + BATCH1 + [moved(rec("b", 1, 5, "k1", "next"), -3)], "b2")
+    deliver(spark, inp, late + BATCH0, "b3")  # by now all of these are behind the watermark
+    jobs.drop_redeliveries(stream_of(spark, inp), out)  # goes on after the first two deliveries
+    got = sorted((r.topic, r.offset) for r in read_batches(spark, f"{out}/records", RECORD_SCHEMA).collect())
+    assert got == sorted((r[2], r[4]) for r in BATCH0 + BATCH1 + late) + [("b", 1)]
+
+
+def test_jobs_go_on_where_they_stopped(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    folder = os.path.join(tables, "record_log.parquet")
+    outs = [os.path.join(scratch, name) for name in ("kv", "copy", "forward", "archive", "rates")]
+    deliver(spark, folder, [(*r[:2], "event-stream-web", *r[3:]) for r in BATCH0[:3]], "")
+    more = [(*r[:2], "event-stream-web", *r[3:]) for r in BATCH0[4:] + BATCH1]
+    run = [streams.stream_to_kv, streams.micro_batch_ingest, streams.stream_forward, streams.archive_raw_records,
+           streams.ingest_rate_by_minute]
+    first = [job(spark, tables, out=out, max_files=1).count() for job, out in zip(run, outs)]
+    spark.createDataFrame(more, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    second = [job(spark, tables, out=out, max_files=1).count() for job, out in zip(run, outs)]
+    again = [job(spark, tables, out=out, max_files=1).count() for job, out in zip(run, outs)]
+    assert first == [2, 3, 3, 3, 1]
+    assert second == again == [3, 6, 5, 6, 1]
+
+
+def test_broker_jobs_read_and_send_through_kafka(spark, scratch, monkeypatch):
+    """The connector is replaced by archived records and a folder; the options are what it would get."""
+    inp, out, sent = (os.path.join(scratch, x) for x in ("in", "out", "sent"))
+    deliver(spark, inp, BATCH0 + BATCH1, "b0")
+    options = {}
+
+    def read(session, given):
+        options["read"] = given
+        return stream_of(session, inp)
+
+    def write(rows, given):
+        options["write"] = given
+        rows.write.mode("append").parquet(sent)
+
+    monkeypatch.setattr(kafka, "read_kafka_stream", read)
+    monkeypatch.setattr(outbound, "write_kafka", write)
+    kafka.forward_to_topic(spark, "a:9092", Subscription(topics=("a", "b")), out, "next", "b:9092", max_records=7, interval=None)
+    assert options["read"]["subscribe"] == "a,b" and options["read"]["maxOffsetsPerTrigger"] == "7"
+    assert options["write"]["kafka.bootstrap.servers"] == "b:9092"
+    got = spark.read.parquet(sent)
+    assert got.columns == ["topic", "key", "value"] and got.count() == 6
+    kafka.topics_to_keyed_table(spark, "a:9092", Subscription(topics=("a",)), os.path.join(scratch, "kv"), interval=None)
+    assert {r.kv_key: r.kv_value for r in read_keyed_table(spark, os.path.join(scratch, "kv/keyed")).collect()} == WANT
+
+
+def test_failed_writes_are_recorded_and_read_errors_raised(spark, scratch, monkeypatch):
+    from keyforge.sinks import keyed_table
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("k1", "a"), ("k2", "b")], "kv_key string, kv_value string")
+    assert keyed_table.write_layer(rows, scratch, 0, "skip")
+    write = keyed_table.write_batch
+
+    def fail_once(df, root, batch_id):
+        if root == scratch:
+            raise IOError("made-up failure for the test")
+        return write(df, root, batch_id)
+
+    monkeypatch.setattr(keyed_table, "write_batch", fail_once)
+    assert not keyed_table.write_layer(rows.withColumn("kv_value", F.lit("c")), scratch, 1, "skip")
+    assert {r.kv_value for r in read_keyed_table(spark, scratch).collect()} == {"a", "b"}
+    failed = keyed_table.failed_writes(spark, scratch).collect()
+    assert sorted((r.kv_key, r.batch_id) for r in failed) == [("k1", 1), ("k2", 1)] and "made-up" in failed[0].error
+    with pytest.raises(Exception):
+        keyed_table.write_layer(rows.withColumn("kv_value", F.expr("raise_error('unreadable')")), scratch, 2, "skip")
+    monkeypatch.undo()
+    assert keyed_table.write_layer(rows, scratch, 1, "skip")
+    assert keyed_table.failed_writes(spark, scratch).count() == 0
+
+
+def test_changed_keys_only_go_to_a_store(spark, scratch):
+    inp, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    deliver(spark, inp, BATCH0, "b0")
+    deliver(spark, inp, BATCH1 + BATCH0 + [rec("a", 6, 50, "k2", "newest")], "b1")  # an older value and copies
+    sent = []
+    run_until_done(stateful.start_latest_state(
+        stream_of(spark, inp), scratch, ck, key_writer=lambda rows, _: sent.append(sorted((r.kv_key, r.kv_value) for r in rows.collect()))
+    ))
+    assert sent[:2] == [sorted(WANT.items()), [('"k2"', '"newest"')]] and not any(sent[2:])
 
 
 def test_empty_batches_are_skipped(spark, scratch):
