@@ -1,34 +1,37 @@
 """Remove lines and passages that repeat, exactly or nearly, across a corpus.
 
 Lines are compared in pieces, a sentence or a few short ones each, so a passage
-is found wherever it stands in a longer line. Pieces are near copies within a
-few edits of letters or, if they are long enough, of whole words.
-
-Lines within ``t`` edits are found by segment partition: a line is cut into t +
-1 segments, and a line within t edits must hold one of them unchanged, near the
-same place. Segments are indexed by line length, position and hash; every line
-probes the lengths within reach with the few substrings that can match. Copies
-take part once. Pairs that share a segment are verified by edit distance.
+is found wherever it stands in a longer line. Long pieces are near copies if few
+letters differ, and none of them in a number or a name.
+
+Pieces within ``t`` edits are found by segment partition: a piece is cut into t +
+1 segments, and one within t edits must hold one of them unchanged, near the same
+place. Segments are indexed by length, position and hash; every piece probes the
+lengths within reach with the few substrings that can match. Only keys that
+different pieces share lead to a comparison, by edit distance.
+
+Texts stay where they are until then: what is shuffled for every piece are hashes.
+Broadcast tables of fixed size tell which pieces can be left out of a join; what
+they let through needlessly is only more to read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyforge.llm.common import read_table, stored
-from keyforge.llm.components import connected_components
 
-MAX_EDITS = 2
-_LETTERS = "etaoinsrhldcumgp"
-MIN_CHARS = 40  # an edit or two can turn a shorter line into another one
+MAX_EDITS = 1
+MIN_CHARS = 40  # an edit can turn a shorter piece into another one
+FILTER_ROWS = 1 << 20
 _WORD = r"[\p{L}\p{N}]"
-WORD_EDITS = {1: (10, 30), 2: (30, 1 << 30)}  # least and most words of pieces within so many edited words
-# Up to a sentence's end, if enough stands before and after it; a sentence without an end is cut from its start on.
-_PIECE = r"(?s).{%d,300}?(?:[.!?]\s+|[。！？]\s*)(?=.{%d})|.{300}(?=.{%d})|.+"
-_BETWEEN_WORDS = r"\s+|(?<=[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF])"  # some scripts have no spaces
+_NAMES = r"\p{Lu}[\p{L}\p{M}]*|\p{N}+"
+# Up to a sentence's end, if enough stands before and after it. Without one in reach, a piece ends between two words with
+# certain letters, so that a passage is cut at the same places wherever it stands in a line.
+_PIECE = (
+    r"(?s).{%d,300}?(?:(?:[.!?]\s+|[。！？]\s*)(?=.{%d})|[.!?。！？]\s*\z)"
+    r"|.{%d,300}?[aeiou]\s+(?=[b-df-hj-np-tv-z].{%d})|.{300}(?=.{%d})|.+"
+)
 
 
 def _segment(length: Column, part: int, parts: int) -> tuple[Column, Column]:
@@ -64,89 +67,63 @@ def probe_keys(line: Column, length: Column, max_edits: int, shorter: int) -> Co
     return F.array_distinct(F.array(*keys))
 
 
-def letter_counts(line: Column) -> Column:
-    """How often each of ``_LETTERS`` occurs, modulo 16, four bits each."""
-    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in _LETTERS]
-    packed = F.lit(0).cast("long")
-    for place, count in enumerate(counts):
-        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("long"), 4 * place))
-    return packed
+def _keys(piece: Column, max_edits: int) -> Column:
+    """All keys of a piece: of its own segments, and those it probes."""
+    length = F.length(piece)
+    keys = [index_keys(piece, length, max_edits), *(probe_keys(piece, length, max_edits, n) for n in range(max_edits + 1))]
+    return F.array_distinct(F.concat(*keys))
 
 
-def _letters_apart(a: str, b: str) -> Column:
-    """At least how much two lines' letter counts differ; an edit adds two at most."""
-    total = F.lit(0)
-    for place in range(len(_LETTERS)):
-        counts = [F.shiftrightunsigned(side, 4 * place).bitwiseAND(15) for side in (a, b)]
-        apart = F.abs(counts[0] - counts[1])
-        total = total + F.least(apart, 16 - apart)
-    return total
+def _slot(key: str) -> tuple[Column, Column]:
+    return F.col(key).bitwiseAND(FILTER_ROWS - 1), F.shiftrightunsigned(key, 58).cast("int")
 
 
-def measured(lines: DataFrame) -> DataFrame:
-    """``lines`` with the length and the letter counts of column ``line``."""
-    return lines.withColumns({"length": F.length("line"), "letters": letter_counts(F.col("line"))})
+def possibly_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a hash, isn't in ``wanted``.
 
+    The table that tells is broadcast: 64 bits in each of ``FILTER_ROWS`` rows."""
+    word, bit = _slot(key)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    table = F.broadcast(wanted.select(key).groupBy(word.alias("_word")).agg(bits))
+    return rows.join(table, word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs ``(a, b)`` of the ids of distinct, ``measured`` lines within
-    ``max_edits`` edits, each pair once. Lines need more characters than edits.
 
-    Lines that share a segment but differ elsewhere, as edited copies do, are
-    told apart by their letter counts before they become a pair.
-    """
+def near_pairs(pieces: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``(kept, stays, name, check)`` for every two different pieces within
+    ``max_edits`` edits that name the same names and numbers.
 
-    def side(name: str, keys_of: Callable[..., Column], *shorter: int) -> DataFrame:
-        keys = keys_of(F.col("line"), F.col("length"), max_edits, *shorter)
-        named = [F.col(c).alias(f"{name}_{c}") for c in ("id", "length", "letters")]
-        return lines.select(*named, F.explode(keys).alias("key"))  # as a column first, the keys would be computed twice
-
-    index = side("a", index_keys)
-    # One select for each difference in length: the JVM doesn't compile methods as long as all keys at once make.
-    probe = reduce(DataFrame.union, [side("b", probe_keys, shorter) for shorter in range(max_edits + 1)])
-    # Of two lines of one length, the one with the smaller id is looked up.
-    ordered = (F.col("a_length") < F.col("b_length")) | (F.col("a_id") < F.col("b_id"))
-    close = ordered & (F.col("a_id") != F.col("b_id")) & (_letters_apart("a_letters", "b_letters") <= 2 * max_edits)
-    found = index.join(probe, "key").where(close)
-    pairs = stored(found.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(lines.join(ids, "id", "left_semi").select("id", "line"), "paired-lines")
-    first, second = (texts.select(F.col("id").alias(n), F.col("line").alias(f"{n}_line")) for n in "ab")
-    return pairs.join(first, "a").join(second, "b").where(F.levenshtein("a_line", "b_line", max_edits) >= 0).select("a", "b")
+    ``pieces`` has ``name`` and ``check``, two hashes of the text ``piece``, and
+    its place ``at``. ``kept`` is the name of the earlier piece and ``stays`` its
+    first place. Pieces need more characters than edits.
+    """
+    keyed = pieces.select("name", "check", "at", "piece", F.explode(_keys(F.col("piece"), max_edits)).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most")).where("least <> most")
+    shared = stored(shared.select("key"), "shared-segments")
+    met = possibly_in(keyed, "key", shared).join(shared, "key", "left_semi").groupBy("key", "name", "check")
+    met = stored(met.agg(F.min("at").alias("at"), F.any_value("piece").alias("piece")), "segment-lists")
+    a, b = met.alias("a"), met.alias("b")
+    apart = F.abs(F.length("a.piece") - F.length("b.piece")) <= max_edits
+    earlier = (F.col("a.key") == F.col("b.key")) & (F.col("a.at") < F.col("b.at")) & (F.col("a.name") != F.col("b.name"))
+    same_names = F.regexp_extract_all("a.piece", F.lit(_NAMES), F.lit(0)) == F.regexp_extract_all("b.piece", F.lit(_NAMES), F.lit(0))
+    close = F.levenshtein(F.col("a.piece"), F.col("b.piece"), max_edits) >= 0
+    pairs = a.join(b, earlier & apart & close & same_names)
+    return pairs.select(F.col("a.name").alias("kept"), F.col("a.at").alias("stays"), "b.name", "b.check").distinct()
+
+
+def near_copies(pieces: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``(name, check, stays)`` for pieces with an earlier near copy that stays.
+
+    A piece stays if no near copy is earlier, so what goes is always within the
+    limit of something that stays, and steps of few edits don't add up.
+    """
+    pairs = stored(near_pairs(pieces, max_edits), "near-copies")
+    followers = pairs.select(F.col("name").alias("kept")).distinct()
+    return pairs.join(followers, "kept", "left_anti").groupBy("name", "check").agg(F.min("stays").alias("stays"))
 
 
 def pieces(line: Column, min_chars: int = MIN_CHARS) -> Column:
     """``line`` cut at ends of sentences; no piece is shorter than ``min_chars``, unless the line is."""
-    return F.regexp_extract_all(line, F.lit(_PIECE % ((max(min_chars, 1),) * 3)), F.lit(0))
-
-
-def in_words(lines: DataFrame) -> DataFrame:
-    """``lines``, measured, with one character in place of each word: an edited
-    word is one edit. Of different words, one pair in 16,384 shares a character."""
-    hashes = F.transform(F.split(F.trim("line"), _BETWEEN_WORDS), lambda word: F.hash(word))
-
-    def character(n: Column) -> Column:  # three bytes of UTF-8, with 2, 6 and 6 bits of the hash
-        low, middle = n.bitwiseAND(63), F.shiftleft(n.bitwiseAND(63 << 6), 2)
-        return F.unhex(F.hex(F.lit(0xE48080) + low + middle + F.shiftleft(n.bitwiseAND(3 << 12), 4))).cast("string")
-
-    hashed = lines.select("id", hashes.alias("hashes"))
-    letters = F.transform("hashes", lambda n: F.substr(F.lit(_LETTERS), F.shiftrightunsigned(n, 28) + 1, F.lit(1)))
-    coded = hashed.select(
-        "id",
-        F.array_join(F.transform("hashes", character), "").alias("line"),
-        F.size("hashes").alias("length"),
-        F.array_join(letters, "").alias("counted"),
-    )
-    return coded.select("id", "line", "length", letter_counts(F.col("counted")).alias("letters"))
-
-
-def near_pieces(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs of ``measured`` lines within ``max_edits`` edits or ``WORD_EDITS``."""
-    pairs = near_lines(lines, max_edits)
-    worded = stored(in_words(lines), "worded-lines")
-    for edits, (least, most) in WORD_EDITS.items():
-        pairs = pairs.union(near_lines(worded.where(F.col("length").between(least, most)), edits))
-    return pairs
+    return F.regexp_extract_all(line, F.lit(_PIECE % ((max(min_chars, 1),) * 5)), F.lit(0))
 
 
 def drop_repeated_lines(
@@ -158,64 +135,58 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts, and ``n_lines_dropped``.
 
-    Pieces of lines that are equal form a class, and so do those of at least
-    ``min_chars`` characters linked by steps of few edits (see ``near_pieces``).
-    The first of a class, by document id and place, stays; the others go, also
-    within one document, and with them lines of which no word is left. Lines
-    without a letter or digit, such as rules, stay. Rows with the same id and
-    text share their outcome. Every row stays, with an empty text if all its
-    lines went; a null text stays null. An earlier ``n_lines_dropped`` is replaced.
+    Of equal pieces of lines the first stays, by document id and place; the others
+    go, also within one document. Pieces of at least ``min_chars`` characters go
+    too if they are near copies of an earlier one that stays (see
+    ``near_copies``). Lines of which no word is left go as a whole. Lines without
+    a letter or digit, such as rules, stay. Rows with the same id and text share
+    their outcome. Every row stays, with an empty text if all its lines went; a
+    null text stays null. An earlier ``n_lines_dropped`` is replaced; other
+    columns of ``docs`` can have any names.
     """
     docs = docs.drop("n_lines_dropped")
-    hashed = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
+    others = {c: f"c{n}" for n, c in enumerate(docs.columns) if c != text_col}
+    rows = docs.select(*[F.col(c).alias(alias) for c, alias in others.items()], F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
     cut = (
-        hashed.select("_id", "_hash", F.posexplode(F.split("_text", "\n", -1)).alias("_no", "_line"))
-        .select("_id", "_hash", "_no", F.posexplode(pieces(F.col("_line"), min_chars)).alias("_part", "_piece"))
-        .where(F.col("_piece").rlike(_WORD))
-        .withColumn("_piece", F.rtrim("_piece"))
-        .withColumn("_digest", F.unhex(F.md5("_piece")))
-    )
-    at = F.struct("_id", "_hash", "_no", "_part")
-    distinct = cut.groupBy("_digest").agg(
-        F.min(at).alias("first"), F.count("*").alias("n"), F.any_value("_piece").alias("line")
-    )
-    unique = stored(measured(distinct).withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
-    long = unique.where(F.col("length") >= max(min_chars, max_edits + 1))
-    groups = connected_components(near_pieces(long, max_edits)).withColumnRenamed("node", "id")
-    firsts = groups.join(unique, "id").groupBy("component").agg(F.min("first").alias("group_first"))
-    grouped = groups.join(firsts, "component").select("id", "group_first")
-    repeated = (
-        unique.join(grouped, "id", "left")
-        .where("group_first IS NOT NULL OR n > 1")
-        .select("_digest", F.coalesce("group_first", "first").alias("stays"))
+        rows.select("id", "hash", F.posexplode(F.split("text", "\n", -1)).alias("no", "line"))
+        .select("id", "hash", "no", F.posexplode(pieces(F.col("line"), min_chars)).alias("part", "piece"))
+        .where(F.col("piece").rlike(_WORD))
+        .withColumn("piece", F.rtrim("piece"))
+        .select(
+            F.xxhash64("piece").alias("name"),
+            F.xxhash64(F.lit("check"), "piece").alias("check"),
+            F.struct("id", "hash", "no", "part").alias("at"),
+            "piece",
+        )
     )
+    copies = cut.groupBy("name", "check").agg(F.min("at").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n")
+    near = near_copies(cut.where(F.length("piece") >= max(min_chars, max_edits + 1)), max_edits)
+    repeated = stored(copies.union(near).groupBy("name", "check").agg(F.min("stays").alias("stays")), "repeated-pieces")
     dropped = (
-        cut.select("_digest", at.alias("at"))
-        .join(repeated, "_digest")
+        possibly_in(cut.select("name", "check", "at"), "name", repeated)
+        .join(repeated, ["name", "check"])
         .where("at <> stays")
-        .groupBy(F.col("at._id").alias("_id"), F.col("at._hash").alias("_hash"), F.col("at._no").alias("_no"))
-        .agg(F.collect_set("at._part").alias("_parts"))
-        .groupBy("_id", "_hash")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_no", "_parts"))).alias("_gone"))
+        .groupBy("at.id", "at.hash", "at.no")
+        .agg(F.collect_set("at.part").alias("parts"))
+        .groupBy("id", "hash")
+        .agg(F.map_from_entries(F.collect_list(F.struct("no", "parts"))).alias("gone"))
+        .select(F.col("id").alias("of"), F.col("hash").alias("of_hash"), "gone")
     )
-    rows = docs.withColumns({"_row_id": F.col(id_col), "_row_hash": F.xxhash64(text_col)})
-    same = F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_hash") == F.col("_hash"))
 
     def rest(line: Column, no: Column) -> Column:
         """The line as it stays, or no line."""
-        left = F.filter(pieces(line, min_chars), lambda _, part: ~F.array_contains(F.col("_gone")[no], part))
+        left = F.filter(pieces(line, min_chars), lambda _, part: ~F.array_contains(F.col("gone")[no], part))
         shortened = F.filter(F.array(F.rtrim(F.array_join(left, ""))), lambda text: text.rlike(_WORD))
-        return F.when(F.col("_gone")[no].isNull(), F.array(line)).otherwise(shortened)
-
-    all_lines = F.split(text_col, "\n", -1)
-    kept = F.when(F.col("_gone").isNotNull(), F.flatten(F.transform(all_lines, rest)))
-    joined = rows.join(dropped, same, "left").withColumn("_kept", kept)
-    return joined.withColumns(
-        {
-            text_col: F.coalesce(F.array_join("_kept", "\n"), F.col(text_col)),
-            "n_lines_dropped": F.coalesce(F.array_size(all_lines) - F.array_size("_kept"), F.lit(0)).cast("long"),
-        }
-    ).select(*docs.columns, "n_lines_dropped")
+        return F.when(F.col("gone")[no].isNull(), F.array(line)).otherwise(shortened)
+
+    all_lines = F.split("text", "\n", -1)
+    kept = F.when(F.col("gone").isNotNull(), F.flatten(F.transform(all_lines, rest)))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
+    joined = rows.join(dropped, same, "left").withColumn("kept", kept)
+    result = {c: F.col(alias) for c, alias in others.items()}
+    result[text_col] = F.coalesce(F.array_join("kept", "\n"), F.col("text"))
+    n_dropped = F.coalesce(F.array_size(all_lines) - F.array_size("kept"), F.lit(0)).cast("long")
+    return joined.select(*[result[c].alias(c) for c in docs.columns], n_dropped.alias("n_lines_dropped"))
 
 
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyforge.llm import simhash
 from keyforge.llm.components import connected_components
-from keyforge.llm.line_dedup import drop_repeated_lines, measured, near_lines
+from keyforge.llm.line_dedup import drop_repeated_lines, near_pairs
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -105,8 +105,9 @@ def test_line_pairs_equal_brute_force(spark, limit):
         lines.add("".join(chars))
     lines = sorted(lines)
     expected = {(a, b) for a in range(len(lines)) for b in range(a) if edits(lines[a], lines[b]) <= limit}
-    got = near_lines(measured(spark.createDataFrame(list(enumerate(lines)), "id long, line string")), limit).collect()
-    assert sorted((max(r), min(r)) for r in got) == sorted(expected)
+    pieces = spark.createDataFrame([(n, n, n, line) for n, line in enumerate(lines)], "name long, check long, at long, piece string")
+    got = near_pairs(pieces, limit).collect()
+    assert sorted((r["name"], r.kept) for r in got) == sorted(expected)
 
 
 def test_repeated_lines_go_but_the_first(spark):
@@ -133,6 +134,11 @@ def test_repeated_lines_go_but_the_first(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _texts_left(spark, texts):
+    rows = [(n, text, "") for n, text in enumerate(texts)]
+    return [r.text for r in sorted(drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect())]
+
+
 def test_passages_within_longer_lines_go(spark):
     passage = [
         "The old mill by the river has ground the corn of four villages since it was built.",
@@ -140,9 +146,36 @@ def test_passages_within_longer_lines_go(spark):
         "Yes.",
         "Nobody remembers today who carved the two lions over the door of the miller's house.",
     ]
-    changed = passage[3].replace("remembers", "knows")
+    typo = passage[3].replace("remembers", "remembrs")
     own = "These words of a guide book stand in no other text, so they have to stay where they are."
     last = "This is how the chapter ends, and it is not told anywhere else what became of the mill."
-    rows = [(1, " ".join(passage), "a"), (2, f"{own} {' '.join([*passage[:3], changed])} {last}\n\nend", "b")]
-    got = {r.doc_id: (r.text, r.n_lines_dropped) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {1: (" ".join(passage), 0), 2: (f"{own} {last}\n\nend", 0)}
+    texts = [" ".join(passage), f"{own} {' '.join([*passage[:3], typo])} {last}\n\nend"]
+    assert _texts_left(spark, texts) == [texts[0], f"{own} {last}\n\nend"]
+
+
+def test_passages_without_sentence_ends_go_wherever_they_stand(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("aeioubcdfgklmnprst", k=rng.randint(2, 8)))
+    passage = " ".join(word() for _ in range(150))
+    starts = [" ".join(word() for _ in range(n)) for n in (3, 17, 40)]
+    left = _texts_left(spark, [f"{start} {passage}" for start in starts])
+    assert left[0] == f"{starts[0]} {passage}"
+    for text, start in zip(left[1:], starts[1:]):
+        assert text.startswith(start) and len(text) < len(start) + len(passage) / 3
+
+
+def test_sentences_that_say_something_else_stay(spark):
+    capital = "The capital city of {} is {}, as every child learns at school there."
+    texts = [capital.format(*names) for names in (("France", "Paris"), ("Spain", "Paris"), ("Spain", "Madrid"))]
+    texts += [f"In the year {year} the river rose higher than ever before." for year in (1911, 1912)]
+    texts += [f"It was told that {name} had seen the ship from the tower." for name in ("Mark", "Mary")]
+    assert _texts_left(spark, texts) == texts
+
+
+def test_small_changes_do_not_add_up(spark):
+    """Of lines that each differ by one more letter, none goes without a near copy that stays."""
+    line = "the lines of this poem change by one letter at a time until none is left"
+    texts = [("z" * n + line[n:]).replace(" ", "-") for n in range(19)]
+    left = [text for text in _texts_left(spark, texts) if text]
+    assert left[0] == texts[0] and texts[-1] in left
+    assert all(text in left or any(edits(text, other) <= 1 for other in left) for text in texts)
