@@ -29,7 +29,7 @@ _NAMES = r"\p{Lu}[\p{L}\p{M}]*|\p{N}+"
 # Up to a sentence's end, if enough stands before and after it. Without one in reach, a piece ends between two words with
 # certain letters, so that a passage is cut at the same places wherever it stands in a line.
 _PIECE = (
-    r"(?s).{%d,300}?(?:(?:[.!?]\s+|[。！？]\s*)(?=.{%d})|[.!?。！？]\s*\z)"
+    r"(?s).{%d,300}?(?:[.!?](?:\s+(?=.{%d})|\s*\z)|[。！？]\s*(?:(?=.{%d})|\z))"
     r"|.{%d,300}?[aeiou]\s+(?=[b-df-hj-np-tv-z].{%d})|.{300}(?=.{%d})|.+"
 )
 
@@ -45,15 +45,9 @@ def _key(length: Column, part: int, text: Column) -> Column:
     return F.xxhash64(length.cast("int"), F.lit(part), text)
 
 
-def index_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """One key for each segment of a line of that length."""
-    parts = max_edits + 1
-    places = [_segment(length, part, parts) for part in range(parts)]
-    return F.array(*[_key(length, part, F.substr(line, start, size)) for part, (start, size) in enumerate(places)])
-
-
 def probe_keys(line: Column, length: Column, max_edits: int, shorter: int) -> Column:
-    """The keys that a line's substrings can meet in lines ``shorter`` characters shorter.
+    """The keys that a line's substrings can meet in lines ``shorter`` characters
+    shorter; for 0, the keys of its own segments are among them.
 
     A segment may have moved by the edits before it, and by the difference in
     length less the edits behind it.
@@ -64,14 +58,7 @@ def probe_keys(line: Column, length: Column, max_edits: int, shorter: int) -> Co
         behind = parts - 1 - part
         for moved in range(max(-part, shorter - behind), min(part, shorter + behind) + 1):
             keys.append(_key(length - shorter, part, F.substr(line, start + moved, size)))
-    return F.array_distinct(F.array(*keys))
-
-
-def _keys(piece: Column, max_edits: int) -> Column:
-    """All keys of a piece: of its own segments, and those it probes."""
-    length = F.length(piece)
-    keys = [index_keys(piece, length, max_edits), *(probe_keys(piece, length, max_edits, n) for n in range(max_edits + 1))]
-    return F.array_distinct(F.concat(*keys))
+    return F.array(*keys)
 
 
 def _slot(key: str) -> tuple[Column, Column]:
@@ -96,7 +83,8 @@ def near_pairs(pieces: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     its place ``at``. ``kept`` is the name of the earlier piece and ``stays`` its
     first place. Pieces need more characters than edits.
     """
-    keyed = pieces.select("name", "check", "at", "piece", F.explode(_keys(F.col("piece"), max_edits)).alias("key"))
+    keys = [probe_keys(F.col("piece"), F.length("piece"), max_edits, shorter) for shorter in range(max_edits + 1)]
+    keyed = pieces.select("name", "check", "at", "piece", F.explode(F.concat(*keys)).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most")).where("least <> most")
     shared = stored(shared.select("key"), "shared-segments")
     met = possibly_in(keyed, "key", shared).join(shared, "key", "left_semi").groupBy("key", "name", "check")
@@ -123,7 +111,7 @@ def near_copies(pieces: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
 def pieces(line: Column, min_chars: int = MIN_CHARS) -> Column:
     """``line`` cut at ends of sentences; no piece is shorter than ``min_chars``, unless the line is."""
-    return F.regexp_extract_all(line, F.lit(_PIECE % ((max(min_chars, 1),) * 5)), F.lit(0))
+    return F.regexp_extract_all(line, F.lit(_PIECE % ((max(min_chars, 1),) * 6)), F.lit(0))
 
 
 def drop_repeated_lines(
