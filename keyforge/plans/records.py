@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyforge.operators import keyed, offsets, outputs, records
+from keyforge.operators import history, keyed, offsets, outputs, records, schema
 from keyforge.operators import settings as settings_ops
 from keyforge.settings import apply_session_settings, table_path
 from keyforge.sources.records import read_archived_records
@@ -138,6 +138,37 @@ def kv_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.lookup(req, latest_by_key(spark, tables_dir))
 
 
+def kv_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each lookup request should have returned at the moment it was made."""
+    accepted = records.accepted_records(_table(spark, tables_dir, "record_log"))
+    return history.lookup_as_of(_table(spark, tables_dir, "lookup_requests"), accepted, _table(spark, tables_dir, "kv_snapshot"))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member and type in each topic's payloads, with first and last appearance."""
+    return schema.payload_schema(_table(spark, tables_dir, "record_log"))
+
+
+def erase_closed_accounts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The record archive without the records of closed accounts.
+
+    ``out`` gets the new ``archive`` and the ``keyed`` table rebuilt without the
+    accounts' keys, so that no older layer still holds them. The tables they
+    replace are the caller's to delete.
+    """
+    from keyforge.settings import new_work_dir
+    from keyforge.sinks.keyed_table import write_layer
+    from keyforge.sinks.tables import read_batches, write_batch
+
+    out = out or new_work_dir(spark, "erased")
+    log = _table(spark, tables_dir, "record_log")
+    closed = history.closed_codes(_table(spark, tables_dir, "bi_accounts"))
+    write_batch(history.without_owners(log, closed), f"{out}/archive", 0)
+    archive = read_batches(spark, f"{out}/archive", log.schema)
+    write_layer(history.keyed_without(keyed.latest_with_order(records.accepted_records(archive)), closed), f"{out}/keyed", 0)
+    return archive
+
+
 def kv_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed-store dump against the keyed table rebuilt from the stream."""
     old = _table(spark, tables_dir, "kv_snapshot").select("kv_key", "kv_value")
