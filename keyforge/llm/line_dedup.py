@@ -6,11 +6,11 @@ letters differ, and none of them in a number or a name.
 
 Pieces within ``t`` edits are found by segment partition: a piece is cut into t +
 1 segments, and one within t edits must hold one of them unchanged, near the same
-place. Segments are indexed by length, position and hash; every piece probes the
-lengths within reach with the few substrings that can match. Only keys that
-different pieces share lead to a comparison, by edit distance.
+place. Segments are indexed by length, position and hash, with the few substrings
+that can match one. Only keys that different pieces share lead to a comparison, by
+edit distance.
 
-Texts stay where they are until then: what is shuffled for every piece are hashes.
+Pieces are cut and written once. What is shuffled for every piece are hashes.
 Broadcast tables of fixed size tell which pieces can be left out of a join; what
 they let through needlessly is only more to read.
 """
@@ -23,6 +23,7 @@ from keyforge.llm.common import read_table, stored
 
 MAX_EDITS = 1
 MIN_CHARS = 40  # an edit can turn a shorter piece into another one
+LENGTH_STEP = 8
 FILTER_ROWS = 1 << 20
 _WORD = r"[\p{L}\p{N}]"
 _NAMES = r"\p{Lu}[\p{L}\p{M}]*|\p{N}+"
@@ -34,31 +35,33 @@ _PIECE = (
 )
 
 
-def _segment(length: Column, part: int, parts: int) -> tuple[Column, Column]:
-    """Start, from 1, and size of a segment; the last ones take what is left over."""
-    size, over = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    longer = F.greatest(over - (parts - part), F.lit(0))  # longer segments before this one
-    return 1 + part * size + longer, size + F.when(part >= parts - over, 1).otherwise(0)
+def segment_keys(line: Column, length: Column, max_edits: int, least: Column) -> Column:
+    """The keys of a line's segments, for lines of ``least`` characters or slightly more.
 
-
-def _key(length: Column, part: int, text: Column) -> Column:
-    return F.xxhash64(length.cast("int"), F.lit(part), text)
+    Of ``max_edits`` + 1 segments of equal size, one has no edits, and only as
+    many before it as there are segments before it. So it is the same number of
+    characters from the start in both lines, give or take these edits, or from
+    the end, whichever leaves fewer places.
+    """
+    size, keys = F.floor(least / (max_edits + 1)).cast("int"), []
+    for part in range(max_edits + 1):
+        behind = max_edits - part
+        start = 1 + part * size if part <= behind else length + 1 - (behind + 1) * size
+        for moved in range(-min(part, behind), min(part, behind) + 1):
+            keys.append(F.xxhash64(least, F.lit(part), F.substr(line, start + moved, size)))
+    return F.array(*keys)
 
 
-def probe_keys(line: Column, length: Column, max_edits: int, shorter: int) -> Column:
-    """The keys that a line's substrings can meet in lines ``shorter`` characters
-    shorter; for 0, the keys of its own segments are among them.
+def line_keys(line: Column, max_edits: int) -> Column:
+    """Keys of which two lines within ``max_edits`` edits share one.
 
-    A segment may have moved by the edits before it, and by the difference in
-    length less the edits behind it.
+    Lengths are taken together in steps of ``LENGTH_STEP``; a line just above a
+    step also has the keys of the lengths below it.
     """
-    parts, keys = max_edits + 1, []
-    for part in range(parts):
-        start, size = _segment(length - shorter, part, parts)
-        behind = parts - 1 - part
-        for moved in range(max(-part, shorter - behind), min(part, shorter + behind) + 1):
-            keys.append(_key(length - shorter, part, F.substr(line, start + moved, size)))
-    return F.array(*keys)
+    length = F.length(line)
+    own, below = (F.greatest(n - F.pmod(n, F.lit(LENGTH_STEP)), F.lit(max_edits + 1)) for n in (length, length - max_edits))
+    none = F.array().cast("array<bigint>")
+    return F.concat(segment_keys(line, length, max_edits, own), F.when(below < own, segment_keys(line, length, max_edits, below)).otherwise(none))
 
 
 def _slot(key: str) -> tuple[Column, Column]:
@@ -81,13 +84,12 @@ def near_pairs(pieces: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     ``pieces`` has ``name`` and ``check``, two hashes of the text ``piece``, and
     its place ``at``. ``kept`` is the name of the earlier piece and ``stays`` its
-    first place. Pieces need more characters than edits.
+    first place. Pieces need more characters than edits, at most ``LENGTH_STEP``.
     """
-    keys = [probe_keys(F.col("piece"), F.length("piece"), max_edits, shorter) for shorter in range(max_edits + 1)]
-    keyed = pieces.select("name", "check", "at", "piece", F.explode(F.concat(*keys)).alias("key"))
+    keyed = pieces.select("name", "check", "at", "piece", F.explode(line_keys(F.col("piece"), max_edits)).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most")).where("least <> most")
     shared = stored(shared.select("key"), "shared-segments")
-    met = possibly_in(keyed, "key", shared).join(shared, "key", "left_semi").groupBy("key", "name", "check")
+    met = possibly_in(keyed, "key", shared).join(shared, "key").groupBy("key", "name", "check")
     met = stored(met.agg(F.min("at").alias("at"), F.any_value("piece").alias("piece")), "segment-lists")
     a, b = met.alias("a"), met.alias("b")
     apart = F.abs(F.length("a.piece") - F.length("b.piece")) <= max_edits
@@ -135,24 +137,26 @@ def drop_repeated_lines(
     docs = docs.drop("n_lines_dropped")
     others = {c: f"c{n}" for n, c in enumerate(docs.columns) if c != text_col}
     rows = docs.select(*[F.col(c).alias(alias) for c, alias in others.items()], F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
-    cut = (
+    found = (
         rows.select("id", "hash", F.posexplode(F.split("text", "\n", -1)).alias("no", "line"))
         .select("id", "hash", "no", F.posexplode(pieces(F.col("line"), min_chars)).alias("part", "piece"))
         .where(F.col("piece").rlike(_WORD))
         .withColumn("piece", F.rtrim("piece"))
-        .select(
-            F.xxhash64("piece").alias("name"),
-            F.xxhash64(F.lit("check"), "piece").alias("check"),
-            F.struct("id", "hash", "no", "part").alias("at"),
-            "piece",
-        )
     )
-    copies = cut.groupBy("name", "check").agg(F.min("at").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n")
+    cut = stored(found, "pieces", "zstd").select(
+        F.xxhash64("piece").alias("name"),
+        F.xxhash64(F.lit("check"), "piece").alias("check"),
+        F.struct("id", "hash", "no", "part").alias("at"),
+        "piece",
+    )
     near = near_copies(cut.where(F.length("piece") >= max(min_chars, max_edits + 1)), max_edits)
-    repeated = stored(copies.union(near).groupBy("name", "check").agg(F.min("stays").alias("stays")), "repeated-pieces")
+    near = stored(near, "pieces-near-others")
+    several = cut.groupBy("name").count().where("count > 1")
+    names = several.select("name").union(near.select("name"))
+    places = stored(possibly_in(cut.select("name", "check", "at"), "name", names), "repeated-pieces")
+    copies = places.groupBy("name", "check").agg(F.min("at").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n")
     dropped = (
-        possibly_in(cut.select("name", "check", "at"), "name", repeated)
-        .join(repeated, ["name", "check"])
+        places.join(copies.union(near).groupBy("name", "check").agg(F.min("stays").alias("stays")), ["name", "check"])
         .where("at <> stays")
         .groupBy("at.id", "at.hash", "at.no")
         .agg(F.collect_set("at.part").alias("parts"))
