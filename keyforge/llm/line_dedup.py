@@ -155,8 +155,9 @@ def drop_repeated_lines(
     names = several.select("name").union(near.select("name"))
     places = stored(possibly_in(cut.select("name", "check", "at"), "name", names), "repeated-pieces")
     copies = places.groupBy("name", "check").agg(F.min("at").alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = copies.union(near).groupBy("name", "check").agg(F.min("stays").alias("stays"))
     dropped = (
-        places.join(copies.union(near).groupBy("name", "check").agg(F.min("stays").alias("stays")), ["name", "check"])
+        places.join(stored(first, "first-places"), ["name", "check"])  # stored, so that a very common line is split in the join
         .where("at <> stays")
         .groupBy("at.id", "at.hash", "at.no")
         .agg(F.collect_set("at.part").alias("parts"))
