@@ -50,6 +50,11 @@ def test_offset_gaps_single_shuffle_of_records(spark, tables):
     assert "hashpartitioning(topic" in p
 
 
+def test_change_log_joins_nothing(spark, tables):
+    """A join's side with a row for each key and hour could be broadcast."""
+    assert "Join" not in plan_of(rec.kv_change_log(spark, tables))
+
+
 def test_bucketed_order_jobs_match_unbucketed(spark, tables):
     """Tiny offset ranges push most neighbours across range borders."""
     rl = read_archived_records(spark, os.path.join(tables, "record_log.parquet"))
