@@ -70,20 +70,21 @@ def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     return j.filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
-def _distinct_offsets(records: DataFrame, range_size: int, extra: list[str]) -> DataFrame:
-    """Distinct (topic, partition, offset) rows with their offset range ``_r``.
+def _offset_ranges(records: DataFrame, range_size: int, extra: list[str]) -> DataFrame:
+    """Records with their offset range ``_r``, redelivered copies included.
 
-    Hash-partitioning on (topic, partition, _r) once serves both the
-    deduplication and the per-range window, so there is a single shuffle.
+    Hash-partitioning on (topic, partition, _r) once serves both the per-range
+    window and the summary, so there is a single shuffle. Copies are left to the
+    windows: removing them first would hold every offset in a task's memory.
     """
     cols = [*TP, "offset", *extra]
     r = records.select(*cols).withColumn("_r", F.floor(F.col("offset") / int(range_size)).cast("long"))
-    return r.repartition(*TP, "_r").dropDuplicates([*TP, "_r", "offset"])
+    return r.repartition(*TP, "_r")
 
 
 def offset_gaps(records: DataFrame, range_size: int = 1 << 20) -> DataFrame:
     """Maximal runs of missing offsets strictly inside each partition's offset span."""
-    d = _distinct_offsets(records, range_size, [])
+    d = _offset_ranges(records, range_size, [])
     w = Window.partitionBy(*TP, "_r").orderBy("offset")
     inner = d.select(*TP, F.col("offset").alias("_a"), F.lead("offset").over(w).alias("_z"))
     inner = inner.filter(F.col("_z").isNotNull())
@@ -103,8 +104,9 @@ def offset_gaps(records: DataFrame, range_size: int = 1 << 20) -> DataFrame:
 def late_records(records: DataFrame, lateness_seconds: int = 600, range_size: int = 1 << 20) -> DataFrame:
     """Records whose time is more than ``lateness_seconds`` before the greatest
     time of any earlier offset of the same topic-partition."""
-    d = _distinct_offsets(records, range_size, ["timestamp"])
-    w = Window.partitionBy(*TP, "_r").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    d = _offset_ranges(records, range_size, ["timestamp"])
+    # By offset, not by row: a record isn't compared with its own copies.
+    w = Window.partitionBy(*TP, "_r").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     local = d.withColumn("_m", F.max("timestamp").over(w))
     summary = d.groupBy(*TP, "_r").agg(F.max("timestamp").alias("_rmax"))
     wr = Window.partitionBy(*TP).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,7 +114,7 @@ def late_records(records: DataFrame, lateness_seconds: int = 600, range_size: in
     j = local.join(carried, [*TP, "_r"], "left")
     prior = F.greatest("_m", "_before")
     lateness_us = F.unix_micros(prior) - F.unix_micros("timestamp")
-    late = j.filter(lateness_us > int(lateness_seconds) * 1_000_000)
+    late = j.filter(lateness_us > int(lateness_seconds) * 1_000_000).dropDuplicates([*TP, "_r", "offset"])
     return late.select(
         *TP,
         F.col("offset").alias("off"),

@@ -50,6 +50,14 @@ def test_offset_gaps_single_shuffle_of_records(spark, tables):
     assert "hashpartitioning(topic" in p
 
 
+def test_late_records_holds_no_table_of_all_offsets(spark, tables):
+    """Copies are removed from the late records, not from all records before the window."""
+    p = plan_of(rec.late_records(spark, tables))
+    windows = [int(n) for n in re.findall(r"\((\d+)\) Window", p)]
+    by_offset = [int(n) for n, k in re.findall(r"\((\d+)\) \w*Aggregate[^\n]*\n(?:Input[^\n]*\n)?Keys \[\d+\]: \[([^\]]*)\]", p) if "offset" in k]
+    assert by_offset and min(by_offset) > min(windows)
+
+
 def test_change_log_joins_nothing(spark, tables):
     """A join's side with a row for each key and hour could be broadcast."""
     assert "Join" not in plan_of(rec.kv_change_log(spark, tables))
