@@ -10,12 +10,15 @@ least; a pair is held to the smaller m of the two.
 Equal sets take part once. Most documents resemble none: they are left out
 first, by prefixes in hash order, so that only the others' tokens are counted
 and joined whole. Sets of a large group first meet a few members for each token;
-after that only pairs that aren't yet in one group are joined. No step drops a
-pair that reaches the similarity.
+after that only pairs that aren't yet in one group are joined, over the tokens
+that more than one group has. Most pairs just short of the similarity are told
+by their sketches in that join. No step drops a pair that reaches the similarity.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,7 +34,9 @@ HEADS = 3  # members of a token's list that all others are compared with first
 _VERIFY = 0.25  # cost of comparing one token of a candidate, in rows joined
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _REMEMBERED_WORDS = 1_000_000
-_SKETCH = [f"sketch{k}" for k in range(4)]
+_BINS = 1024
+_SKETCH = [f"sketch{k}" for k in range(_BINS // 64)]
+_FOLDED = [f"folded{k}" for k in range(4)]  # the same in 256 bins, for rows that are many
 
 
 class _WordHashes(dict):
@@ -71,9 +76,14 @@ def _first_matches(n, percent: int):
 
 
 def _sketch(tokens: np.ndarray) -> np.ndarray:
-    """Whether each of 256 bins holds an odd number of tokens. Two sets differ
-    in at least as many tokens as their sketches in bins."""
-    return np.packbits(np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64)
+    """Whether each bin holds an odd number of tokens. Two sets differ in at
+    least as many tokens as their sketches in bins."""
+    return np.packbits(np.bincount((tokens & np.uint64(_BINS - 1)).astype(np.int64), minlength=_BINS) & 1).view(np.int64)
+
+
+def _folded() -> list[Column]:
+    """A set's sketch with every 256th bin put together."""
+    return [reduce(Column.bitwiseXOR, map(F.col, _SKETCH[k :: len(_FOLDED)])).alias(name) for k, name in enumerate(_FOLDED)]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -97,7 +107,7 @@ def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``(set, n, tokens, sketch0 to sketch3)`` of rows with columns ``set`` and ``text``."""
+    """``(set, n, tokens)`` and the sketch of rows with columns ``set`` and ``text``."""
 
     def work(rows: pa.RecordBatch) -> dict:
         sets = [shingle_set(text, size) for text in rows.column("text").to_pylist()]
@@ -127,33 +137,33 @@ def prefix_matches(counts: np.ndarray, least: int) -> int:
 
 
 def _prefixes(shared: DataFrame, percent: int) -> DataFrame:
-    """``(set, n, matches, token, level)``: the tokens by which each set is
-    found; ``level`` is the smallest m whose prefix has the token."""
+    """``(set, n, matches, token, after)``: the tokens by which each set is
+    found; ``after`` is the number of its tokens that follow."""
 
     def work(rows: pa.RecordBatch) -> dict:
-        out = {name: [] for name in ("set", "n", "matches", "token", "level")}
+        out = {name: [] for name in ("set", "n", "matches", "token", "after")}
         for name, n, found in zip(*(rows.column(c).to_pylist() for c in ("set", "n", "found"))):
             least = _least_overlap(n, percent)
             matches = prefix_matches(np.array([f["sets"] for f in found]), least)
-            first = len(found) - least + 1
-            for place, token in enumerate(found[: first + matches - 1]):
-                out["level"].append(max(1, place - first + 2))
+            length = len(found) - least + matches
+            for place, token in enumerate(found[:length], 1):
+                out["after"].append(len(found) - place)
                 out["token"].append(token["token"])
             for column, value in (("set", name), ("n", n), ("matches", matches)):
-                out[column] += [value] * (first + matches - 1)
+                out[column] += [value] * length
         return {name: pa.array(values, pa.int64()) for name, values in out.items()}
 
     def run(batches):
         for rows in batches:
             yield pa.RecordBatch.from_pydict(work(rows))
 
-    return shared.mapInArrow(run, "`set` long, n long, matches long, token long, level long")
+    return shared.mapInArrow(run, "`set` long, n long, matches long, token long, after long")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
+def _may_link(a: str, b: str, percent: int, sketch: list[str]) -> Column:
     """Whether two sets' sizes and sketches allow for the similarity."""
     sizes = [F.col(f"{side}.n") for side in (a, b)]
-    bins = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
+    bins = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in sketch), F.lit(0))
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & ((100 + percent) * bins <= (100 - percent) * (sizes[0] + sizes[1]))
 
 
@@ -165,6 +175,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * both >= percent * (F.col("a_n") + F.col("b_n") - both)).select("a", "b")
 
 
+def _open_lists(lists: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of tokens that sets of different groups have, with each set's
+    ``component`` and sketch."""
+    grouped = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    ends = grouped.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    rows = grouped.join(ends.where("least < most").select("token"), "token")
+    return rows.select("set", "n", "matches", "token", "after", "component").join(sets.select("set", *_SKETCH), "set")
+
+
+def _met_between_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, needed)`` for every token by which two sets of different groups
+    meet: they can only have the similarity if they meet ``needed`` times."""
+    a, b = lists.alias("a"), lists.alias("b")
+    needed = F.least("a.matches", "b.matches")
+    met = (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component"))
+    # The needed-th token in common has all others in common after it, in both sets.
+    early = (100 + percent) * (F.least("a.after", "b.after") + needed) >= percent * (F.col("a.n") + F.col("b.n"))
+    joined = a.join(b, met & early & _may_link("a", "b", percent, _SKETCH))
+    return joined.select(F.col("a.set").alias("a"), F.col("b.set").alias("b"), needed.alias("needed"))
+
+
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between distinct sets (see ``_whole_sets``), enough of
     them to connect all sets that are connected by pairs with the similarity."""
@@ -172,26 +203,21 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     shared = _met_elsewhere(sets).groupBy("set", "n").agg(found)
     shared = stored(shared.where(F.size("found") >= F.ceil(F.col("n") * percent / 100)), "shared-tokens")
     tokens = shared.select("set", "n", F.col("found.token").alias("tokens"))
-    lists = stored(_prefixes(shared, percent).join(sets.select("set", *_SKETCH), "set"), "token-lists")
+    lists = stored(_prefixes(shared, percent).join(sets.select("set", *_folded()), "set"), "token-lists")
 
     # A few sets of each list, drawn anew for every token, are compared with all others of it.
-    member = F.struct("set", "n", *_SKETCH)
+    member = F.struct("set", "n", *_FOLDED)
     draws = [F.min_by(member, F.xxhash64("set", "token", F.lit(k))).alias(f"head{k}") for k in range(HEADS)]
-    heads = lists.where("level = 1").groupBy("token").agg(*draws)
-    near = lists.where("level = 1").select("token", member.alias("a")).join(heads, "token")
+    first = lists.where(100 * (F.col("after") + 1) >= percent * F.col("n"))
+    near = first.select("token", member.alias("a")).join(first.groupBy("token").agg(*draws), "token")
     near = near.select("a", F.explode(F.array_distinct(F.array(*[f"head{k}" for k in range(HEADS)]))).alias("b"))
-    near = near.where((F.col("a.set") != F.col("b.set")) & _may_link("a", "b", percent))
+    near = near.where((F.col("a.set") != F.col("b.set")) & _may_link("a", "b", percent, _FOLDED))
     pairs = near.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
     first_links = stored(_verified(pairs, tokens, percent), "set-links")
 
     # Then all pairs of different groups that share enough of their prefixes.
-    groups = connected_components(first_links).withColumnRenamed("node", "set")
-    grouped = lists.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    a, b = grouped.alias("a"), grouped.alias("b")
-    needed = F.least("a.matches", "b.matches")
-    met = (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component"))
-    joined = a.join(b, met & (F.greatest("a.level", "b.level") <= needed) & _may_link("a", "b", percent))
-    counted = joined.groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b")).agg(F.count("*").alias("n"), F.min(needed).alias("needed"))
+    lists = stored(_open_lists(lists.drop(*_FOLDED), connected_components(first_links), sets), "open-lists")
+    counted = _met_between_groups(lists, percent).groupBy("a", "b").agg(F.count("*").alias("n"), F.min("needed").alias("needed"))
     return first_links.union(_verified(counted.where("n >= needed").select("a", "b"), tokens, percent))
 
 

@@ -64,6 +64,22 @@ def test_links_that_no_head_finds(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == _expected(docs, 1, 85)
 
 
+def test_sets_just_short_of_the_similarity_rarely_meet(spark, monkeypatch):
+    """A large group whose members are alike, but none of them enough, makes few rows."""
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(300)]
+    docs = []
+    for n in range(40):
+        changed = set(draw.sample(range(300), 20))
+        docs.append((n, " ".join(f"x{n % 20}_{k}" if k in changed else word for k, word in enumerate(base)).encode()))
+    made = []
+    join = jaccard_join._met_between_groups
+    monkeypatch.setattr(jaccard_join, "_met_between_groups", lambda *args: made.append(join(*args)) or made[-1])
+    sets = jaccard_join._whole_sets(spark.createDataFrame(docs, "`set` long, text binary"), 1)
+    assert jaccard_join.linked_sets(sets, 85).count() == 0
+    assert made[0].count() < len(docs)
+
+
 def test_repeated_and_null_ids_and_empty_table(spark):
     rows = [(None, "a b c d e"), (5, "a b c d e"), (5, "f g h i"), (9, "f g h i"), (None, "alone here"), (5, "a b c d e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
